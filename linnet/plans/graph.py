@@ -191,7 +191,7 @@ def top_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return best
 
 
-def _write_ranking(best: DataFrame, path: str, layout: str) -> None:
+def _write_ranking(best: DataFrame, path: str, layout: str, mode: str = "errorifexists") -> None:
     """Write ranked rows in position order into one text file."""
     rank_text = F.col("rank").cast("string")
     if layout == "rank_page":
@@ -203,7 +203,7 @@ def _write_ranking(best: DataFrame, path: str, layout: str) -> None:
     else:
         raise ValueError(f"unknown ranking layout {layout!r}")
     # at most k rows: one ordered file
-    best.select(line.alias("value"), "position").coalesce(1).sortWithinPartitions("position").select("value").write.text(path)
+    best.select(line.alias("value"), "position").coalesce(1).sortWithinPartitions("position").select("value").write.mode(mode).text(path)
 
 
 # --- matrix form ---------------------------------------------------------------------
@@ -420,8 +420,8 @@ def leaky_top100(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             start = spark.read.parquet(f"{out}/state/round={done}").select(F.col("page").alias("key"), "rank")
         ranks = R.pagerank(verts, edges, R.LEAKY, steps=steps, start=start, first_step=done + 1, on_step=write_round)
         final = _named(ranks)
-    best = save_table(top_k(final, TOP_K, "rank", "page"), f"{out}/top")
-    _write_ranking(best, f"{out}/ranking", "rank_page")
+    best = save_table(top_k(final, TOP_K, "rank", "page"), f"{out}/top", mode="overwrite")
+    _write_ranking(best, f"{out}/ranking", "rank_page", mode="overwrite")
     return best
 
 

@@ -64,11 +64,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a raw table as a file stream: every Parquet file named ``<name>.parquet``
-    (or arriving later under that name pattern) in ``data_dir`` becomes input."""
+    """Read a raw table as a file stream: every Parquet file in ``data_dir`` whose name
+    starts with ``<name>`` (``<name>.parquet``, ``<name>-0007.parquet``, ...) becomes
+    input, including files that arrive later."""
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(data_dir)
     )

@@ -24,9 +24,12 @@ def write_lines(df: DataFrame, column: str, path: str, num_files: int | None = N
     out.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
-def save_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return a DataFrame reading it back."""
-    df.write.mode("errorifexists").parquet(path)
+def save_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return a DataFrame reading it back.
+
+    Restartable jobs pass ``mode="overwrite"`` for outputs a rerun rewrites whole.
+    """
+    df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
