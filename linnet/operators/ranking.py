@@ -9,13 +9,15 @@ Each step computes, with ``N`` and the dangling mass ``D`` set by the profile,
 
     r'(v) = (1 - d) / N + d * (D / N + sum over edges u->v of weight(u, v) * r(u))
 
-Plan shape: vertices are hash-partitioned on ``key`` and edges on ``src`` once and
-checkpointed.  The rank table of every step is produced by joining the vertices with
-the step's contributions, so it keeps the vertices' partitioning; the next step's
-join of edges with ranks then needs no exchange, and the only shuffle per step is
-the partially aggregated contributions to their targets.  Each step's ranks are
-checkpointed to the session's checkpoint folder, which cuts lineage and survives
-executor loss.  ``D`` is one number per step, read with a small aggregation.
+Plan shape: vertices and edges are written once as tables bucketed on ``key`` and
+``src`` (as many buckets as shuffle partitions), and every step's ranks are written
+bucketed on ``key``.  The join of edges with ranks therefore needs no exchange, the
+contributions are partially summed before their one shuffle to the targets, and that
+shuffle already matches the vertices' buckets for the final join.  The edges are
+never shuffled again after the first write.  Writing each step into the session's
+checkpoint folder cuts lineage and plan statistics and survives executor loss.
+``D`` is one number per step, observed while the step's ranks are written, so a
+step is a single Spark job.
 """
 
 from __future__ import annotations
@@ -23,10 +25,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linnet.session import checkpoint_dir
+from linnet.session import checkpoint_dir, run_dir
 
 
 @dataclass(frozen=True)
@@ -73,13 +75,46 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def prepare_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Partition vertices by key and edges by source, and checkpoint both."""
+def save_bucketed(df: DataFrame, column: str, buckets: int, label: str) -> DataFrame:
+    """Write ``df`` as a table bucketed on ``column`` into the checkpoint folder and read it back.
+
+    Bucketed tables keep their hash partitioning when read, so joins between tables
+    bucketed on the join key with the same bucket count need no exchange, and the
+    write cuts lineage and plan statistics like a checkpoint does.  The table is
+    external: it lives in the shared checkpoint folder, not in the warehouse.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    name = "linnet_" + path.rsplit("/", 1)[-1].replace("-", "_")
+    df.write.format("parquet").bucketBy(buckets, column).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+@dataclass(frozen=True)
+class GraphCounts:
+    vertices: int
+    pages: int
+    dangling: int
+    dangling_pages: int
+
+
+def prepare_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, GraphCounts]:
+    """Partition vertices by key and edges by source, checkpoint both, and count the
+    vertex kinds in the same pass (the counts ride along the checkpoint job)."""
     checkpoint_dir(vertices.sparkSession)
     n = _partitions(vertices)
-    verts = vertices.select("key", "is_page", "is_dangling").repartition(n, "key").checkpoint()
-    links = edges.select("src", "dst", "weight").repartition(n, "src").checkpoint()
-    return verts, links
+    seen = Observation("graph_counts")
+    counted = vertices.select("key", "is_page", "is_dangling").observe(
+        seen,
+        F.count(F.lit(1)).alias("v"),
+        F.count_if("is_page").alias("p"),
+        F.count_if("is_dangling").alias("d"),
+        F.count_if(F.col("is_dangling") & F.col("is_page")).alias("dp"),
+    )
+    verts = save_bucketed(counted.repartition(n, "key"), "key", n, "pagerank-vertices")
+    links = save_bucketed(edges.select("src", "dst", "weight").repartition(n, "src"), "src", n, "pagerank-edges")
+    c = seen.get
+    return verts, links, GraphCounts(int(c["v"]), int(c["p"]), int(c["d"]), int(c["dp"]))
 
 
 def initial_ranks(vertices: DataFrame, profile: Profile = STANDARD, counts: tuple[int, int] | None = None) -> DataFrame:
@@ -96,25 +131,49 @@ def initial_ranks(vertices: DataFrame, profile: Profile = STANDARD, counts: tupl
     return vertices.select("key", "is_page", "is_dangling", rank.alias("rank"))
 
 
+def _initial_dangling_mass(profile: Profile, counts: GraphCounts) -> float:
+    """Dangling mass of the start vector, from the counts alone."""
+    if profile.start == "uniform":
+        held = counts.dangling_pages if profile.dangling == "pages" else counts.dangling
+        return held / counts.vertices if counts.vertices else 0.0
+    if profile.start == "pages":
+        return counts.dangling_pages / counts.pages if counts.pages else 0.0
+    return 0.0
+
+
 def _counts(vertices: DataFrame) -> tuple[int, int]:
     row = vertices.agg(F.count(F.lit(1)).alias("v"), F.count_if("is_page").alias("p")).first()
     return int(row["v"]), int(row["p"])
 
 
-def _mass(ranks: DataFrame, profile: Profile) -> tuple[float, float]:
-    """(total rank, dangling rank under the profile) of a rank table."""
+def _dangling_filter(profile: Profile):
     dangling = F.col("is_dangling")
     if profile.dangling == "pages":
         dangling = dangling & F.col("is_page")
+    return dangling
+
+
+def _mass(ranks: DataFrame, profile: Profile) -> tuple[float, float]:
+    """(total rank, dangling rank under the profile) of a rank table."""
     row = ranks.agg(
         F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
-        F.coalesce(F.sum(F.when(dangling, F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        F.coalesce(F.sum(F.when(_dangling_filter(profile), F.col("rank"))), F.lit(0.0)).alias("dangling"),
     ).first()
     return float(row["total"]), float(row["dangling"])
 
 
-def pagerank_step(verts: DataFrame, edges: DataFrame, ranks: DataFrame, damping: float, n: int, dangling_mass: float, drop_unreached: bool = False) -> DataFrame:
-    """One update of the recurrence; returns ``(key, is_page, is_dangling, rank)``."""
+def pagerank_step(
+    verts: DataFrame,
+    edges: DataFrame,
+    ranks: DataFrame,
+    damping: float,
+    n: int,
+    dangling_mass: float,
+    drop_unreached: bool = False,
+    keep_previous: bool = False,
+) -> DataFrame:
+    """One update of the recurrence; returns ``(key, is_page, is_dangling, rank)``
+    (plus ``previous``, the rank before the step, with ``keep_previous``)."""
     contributions = (
         edges.join(ranks.select(F.col("key").alias("src"), "rank"), "src")
         .groupBy("dst")
@@ -124,7 +183,10 @@ def pagerank_step(verts: DataFrame, edges: DataFrame, ranks: DataFrame, damping:
     joined = verts.join(contributions, verts["key"] == contributions["dst"], how)
     base = (1.0 - damping) / n + damping * dangling_mass / n
     rank = F.lit(base) + F.lit(damping) * F.coalesce(F.col("incoming"), F.lit(0.0))
-    return joined.select("key", "is_page", "is_dangling", rank.alias("rank"))
+    step = joined.select("key", "is_page", "is_dangling", rank.alias("rank"))
+    if keep_previous:
+        step = step.join(ranks.select("key", F.col("rank").alias("previous")), "key", "left")
+    return step
 
 
 def pagerank(
@@ -142,25 +204,29 @@ def pagerank(
 
     ``steps`` overrides the profile's count.  ``start`` replaces the start vector
     (a table with ``key`` and ``rank``; missing vertices start at 0).  ``on_step`` is
-    called after each step with the checkpointed ranks, e.g. to write each round.
+    called after each step with the step's stored ranks, e.g. to write each round.
     With ``tolerance``, steps continue until no rank changes by more than that
     fraction of itself (at most ``max_steps``; exceeding it raises).  ``first_step``
     numbers the first step run, so a job resumed after step k passes k + 1 and runs
     the remaining steps with the right per-step settings.
+
+    Each step is one Spark job: the step's ranks are written as a bucketed table and
+    the total and dangling rank (and the largest change) are observed in that same job.
     """
-    spark = vertices.sparkSession
-    checkpoint_dir(spark)
-    verts, links = prepare_graph(vertices, edges)
-    v, p = _counts(verts)
+    verts, links, counts = prepare_graph(vertices, edges)
+    buckets = _partitions(verts)
+    v, p = counts.vertices, counts.pages
     if v == 0:
         return verts.select("key", "is_page", "is_dangling", F.lit(0.0).alias("rank"))
     if start is not None:
         joined = verts.join(start.select("key", "rank"), "key", "left")
-        ranks = joined.select("key", "is_page", "is_dangling", F.coalesce("rank", F.lit(0.0)).alias("rank"))
+        ranks = save_bucketed(
+            joined.select("key", "is_page", "is_dangling", F.coalesce("rank", F.lit(0.0)).alias("rank")), "key", buckets, "pagerank-start"
+        )
+        _, dangling_mass = _mass(ranks, profile)
     else:
         ranks = initial_ranks(verts, profile, (v, p))
-    ranks = ranks.checkpoint()
-    _, dangling_mass = _mass(ranks, profile)
+        dangling_mass = _initial_dangling_mass(profile, counts)
     total_steps = steps if steps is not None else profile.steps
     if tolerance is not None:
         total_steps = max_steps
@@ -177,30 +243,32 @@ def pagerank(
         if profile.dangling == "none":
             d_mass = 0.0
         elif step == 1 and profile.first_dangling == "count_over_pages":
-            d_mass = verts.where(F.col("is_dangling") & F.col("is_page")).count() / p if p else 0.0
-        new_ranks = pagerank_step(verts, links, ranks, profile.damping, n, d_mass, profile.drop_unreached).checkpoint()
-        total, dangling_mass = _mass(new_ranks, profile)
-        change = None
+            d_mass = counts.dangling_pages / p if p else 0.0
+        measured = Observation(f"pagerank_step_{step}")
+        metrics = [
+            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
+            F.coalesce(F.sum(F.when(_dangling_filter(profile), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ]
+        if tolerance is not None:
+            change = F.abs(F.col("rank") - F.coalesce("previous", F.lit(0.0))) / F.greatest(F.abs("rank"), F.lit(1e-300))
+            metrics.append(F.coalesce(F.max(change), F.lit(0.0)).alias("change"))
+        new_ranks = pagerank_step(verts, links, ranks, profile.damping, n, d_mass, profile.drop_unreached, tolerance is not None)
+        new_ranks = save_bucketed(new_ranks.observe(measured, *metrics), "key", buckets, f"pagerank-step-{step}")
         if tolerance is not None:
-            change = _max_relative_change(ranks, new_ranks)
-        stats = StepStats(step, d_mass, total, change)
+            new_ranks = new_ranks.drop("previous")
+        m = measured.get
+        dangling_mass = float(m["dangling"])
+        stats = StepStats(step, d_mass, float(m["total"]), float(m["change"]) if tolerance is not None else None)
         if on_step is not None:
             on_step(step, new_ranks, stats)
         ranks = new_ranks
-        if tolerance is not None and change is not None and change <= tolerance:
+        if tolerance is not None and stats.max_relative_change <= tolerance:
             return ranks.withColumn("steps", F.lit(step))
     if tolerance is not None:
         raise RuntimeError(f"PageRank did not converge to {tolerance} within {max_steps} steps")
     return ranks
 
 
-def _max_relative_change(old: DataFrame, new: DataFrame) -> float:
-    joined = new.select("key", F.col("rank").alias("new")).join(old.select("key", F.col("rank").alias("old")), "key", "full")
-    delta = F.abs(F.coalesce("new", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))) / F.greatest(F.abs(F.coalesce("new", F.lit(0.0))), F.lit(1e-300))
-    value = joined.agg(F.max(delta)).first()[0]
-    return float(value) if value is not None else 0.0
-
-
 def rank_mass_by_step(vertices: DataFrame, edges: DataFrame, profile: Profile = STANDARD, steps: int | None = None) -> list[StepStats]:
     """Per step: the dangling mass used and the total rank after it."""
     stats: list[StepStats] = []
