@@ -2,12 +2,14 @@
 
 Each table is stored as Parquet under a data folder as ``<folder>/<name>.parquet``.
 Readers always pass the schema, so nothing is inferred and a missing column is an
-error rather than a silent null.
+error rather than a silent null.  The text readers at the end produce the same raw
+tables from the original files (yearly CSV files, page dumps, plain text).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -73,3 +75,52 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str, max_files_p
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(data_dir)
     )
+
+
+# --- the same raw tables read from their original text files --------------------------
+
+
+def _file_name() -> Column:
+    return F.element_at(F.split(F.input_file_name(), "/"), -1)
+
+
+def read_readings_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Headerless yearly CSV files (``station,yyyyMMdd,ELEMENT,value,m,q,s,time``) as raw
+    ``readings`` rows: every field stays text, blank flags become null and
+    ``source_file`` is the file name.  Plain or compressed files, one file or a folder."""
+    lines = spark.read.text(paths)
+    parts = F.split(F.col("value"), ",")
+
+    def field(i: int, blank_is_null: bool = False):
+        value = F.get(parts, i)
+        return F.when(F.trim(value) != "", value) if blank_is_null else F.coalesce(value, F.lit(""))
+
+    return lines.select(
+        field(0).alias("station_id"),
+        field(1).alias("obs_date"),
+        field(2).alias("element"),
+        field(3).alias("value"),
+        field(4, True).alias("m_flag"),
+        field(5, True).alias("q_flag"),
+        field(6, True).alias("s_flag"),
+        field(7, True).alias("obs_time"),
+        _file_name().alias("source_file"),
+    )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add a unique ``line_id`` that increases with file order and position in the file."""
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Page dump files (plain or bzip2, one ``Name:<html>`` page per line) as raw
+    ``dump_lines`` rows with the file name in ``chunk``."""
+    lines = spark.read.text(paths).select(_file_name().alias("chunk"), F.col("value").alias("line"))
+    return _numbered(lines).select("line_id", "chunk", "line")
+
+
+def read_corpus_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Plain text files as raw ``corpus_lines`` rows (line without its newline, file name)."""
+    lines = spark.read.text(paths).select(_file_name().alias("file"), F.col("value").alias("text"))
+    return _numbered(lines).select("line_id", "file", "text")
