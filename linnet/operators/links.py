@@ -9,12 +9,18 @@ the Python stage, so it is applied before it).
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linnet.functions import html_links
 from linnet.functions.html_links import content_hrefs, lenient_content_hrefs
 
+# Ship the page parser's code with each task instead of importing it on the executors,
+# so the Python stage works whether or not the package is installed on the workers.
+cloudpickle.register_pickle_by_value(html_links)
+
 #: A linked page is group 1 of this pattern, matched against the whole decoded href.
 LINK_PATTERN = r"^\..*/([^~]+)\.html$"
 
