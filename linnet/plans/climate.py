@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linnet.functions.formatting import station_means_line, station_series_line
 from linnet.operators import climate as C
