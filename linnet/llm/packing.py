@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from collections import deque
 
 import numpy as np
@@ -27,24 +26,29 @@ from linnet.llm.common import steps, stored
 #: Tokens in a slice, about: what one task holds and orders.
 SLICE_TOKENS = 1 << 19
 #: Words whose ids a worker remembers.
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 600_000
 
 
 class WordIds:
     """Token ids of texts, remembering the ids of words.
 
-    The tokenizer drops white space and never joins what it separates, so a text's ids are
-    those of its words in a row.  Within a word, letters and a closing run of punctuation
-    are separate as well, and case is ignored.
+    The tokenizer ignores case, drops white space and never joins what it separates, so a
+    text's ids are those of its words in a row.  It also parts letters from punctuation, so a
+    word with a full stop or comma takes its ids from the word without.
     """
 
     #: Separators in Python's eyes that are ordinary characters to the tokenizer.
-    ODD = re.compile("[\x1c-\x1f]")
-    PARTS = re.compile(r"([^\W\d_]+)([.,;:!?]*)")
+    ODD = "\x1c\x1d\x1e\x1f\x85"
 
     def __init__(self, path: str) -> None:
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        # How byte-level vocabularies write bytes: printable ones as themselves, the others
+        # by the characters from U+0100 on.
+        plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = (b for b in range(256) if b not in plain)
+        self.letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
         # Workers outlive tasks; the library's module is a place that outlives them too.
         self.known = vars(tokenizers).setdefault("_ids_by_word", {}).setdefault(path, {})
 
@@ -52,28 +56,39 @@ class WordIds:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u2").tobytes() for e in found]
 
-    def _learn(self, words: list[str]) -> None:
-        parts = {}
+    def _learn(self, words: set[str]) -> None:
+        known, others, stopped = self.known, [], []
         for word in words:
-            match = self.PARTS.fullmatch(word)
-            if match and match[1].isalpha():
-                base = match[1]
-                if max(base) < "ɐ" and "İ" not in base:
-                    base = base.lower()
-                parts[word] = (base, match[2]) if match[2] else (base,)
+            base = word[:-1] if word[-1] in ".," else word
+            if base.isalpha() and max(base) <= "\xff" and base.islower():  # nothing to normalise or split
+                if base not in known:
+                    written = base.encode().decode("latin-1").translate(self.letters)
+                    known[base] = b"".join([t.id.to_bytes(2, "little") for t in self.model.tokenize(written)])
+                if base is not word:
+                    stopped.append(word)
             else:
-                parts[word] = (word,)
-        new = sorted({p for ps in parts.values() for p in ps} - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
-        for word, own in parts.items():
-            self.known[word] = b"".join([self.known[p] for p in own])
+                others.append(word)
+        known.update(zip([*others, ".", ","], self._encode([*others, ".", ","])))
+        known.update((w, known[w[:-1]] + known[w[-1]]) for w in stopped)
+
+    def _words(self, text: str) -> list[str] | None:
+        if any(c in text for c in self.ODD):
+            return None
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text.split()
+        return text.lower().split()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 16-bit numbers."""
-        if len(self.known) > MEMORY_WORDS:
-            self.known.clear()
-        split = [None if self.ODD.search(t) else t.split() for t in texts]
-        self._learn(list({w for ws in split if ws for w in ws} - self.known.keys()))
+        if len(self.known) > MEMORY_WORDS:  # forget first what is quickly put together again
+            for word in [w for w in self.known if w[-1] in ".," and len(w) > 1]:
+                del self.known[word]
+            if len(self.known) > MEMORY_WORDS * 3 // 4:
+                self.known.clear()
+        split = [self._words(t) for t in texts]
+        self._learn(set().union(*(ws for ws in split if ws)) - self.known.keys())
         get = self.known.__getitem__
         return [self._encode([t])[0] if ws is None else b"".join(map(get, ws)) for t, ws in zip(texts, split)]
 
