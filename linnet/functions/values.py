@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A decimal integer with an optional sign, ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 #: Eight ASCII digits, the yyyyMMdd date layout.
-DATE_PATTERN = r"^[0-9]{8}$"
+DATE_PATTERN = r"^[0-9]{8}\z"
 #: A number as Java writes a double: 0.0123, 7.72E-7, 12, -3.5e10.
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strict_int(text: Column) -> Column:

@@ -22,7 +22,7 @@ from linnet.functions.html_links import content_hrefs, lenient_content_hrefs
 cloudpickle.register_pickle_by_value(html_links)
 
 #: A linked page is group 1 of this pattern, matched against the whole decoded href.
-LINK_PATTERN = r"^\..*/([^~]+)\.html$"
+LINK_PATTERN = r"^\..*/([^~]+)\.html\z"
 
 
 def split_dump_lines(dump: DataFrame) -> DataFrame:

@@ -217,7 +217,8 @@ def pagerank(
     buckets = _partitions(verts)
     v, p = counts.vertices, counts.pages
     if v == 0:
-        return verts.select("key", "is_page", "is_dangling", F.lit(0.0).alias("rank"))
+        empty = verts.select("key", "is_page", "is_dangling", F.lit(0.0).alias("rank"))
+        return empty if tolerance is None else empty.withColumn("steps", F.lit(0))
     if start is not None:
         joined = verts.join(start.select("key", "rank"), "key", "left")
         ranks = save_bucketed(

@@ -31,9 +31,12 @@ def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.page_adjacency(_parsed(spark, data_dir))
 
 
-def _saved_adjacency(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Parse the dump once and keep the adjacency as a table for the rest of the job."""
-    return save_table(_adjacency(spark, data_dir), f"{out}/adjacency")
+def _saved_adjacency(spark: SparkSession, data_dir: str, out: str, mode: str = "errorifexists") -> DataFrame:
+    """Parse the dump once and keep the adjacency as a table for the rest of the job.
+
+    A job that can restart passes ``mode="overwrite"``, so a half-written table is replaced.
+    """
+    return save_table(_adjacency(spark, data_dir), f"{out}/adjacency", mode)
 
 
 # --- reading and parsing -------------------------------------------------------------
@@ -108,12 +111,12 @@ def _complete(adj: DataFrame) -> DataFrame:
 
 def complete_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages united with ghost vertices (link targets without a page)."""
-    return _complete(_adjacency(spark, data_dir))
+    return _complete(_saved_adjacency(spark, data_dir, run_dir(spark, "parsed")))
 
 
 def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, dangling pages, ghosts, vertices and edges of the parsed graph."""
-    verts, _ = G.graph_tables(_adjacency(spark, data_dir))
+    verts, _ = G.graph_tables(_saved_adjacency(spark, data_dir, run_dir(spark, "parsed")))
     return verts.agg(
         F.count_if("is_page").cast("long").alias("pages"),
         F.count_if(F.col("is_page") & F.col("is_dangling")).cast("long").alias("dangling_pages"),
@@ -125,7 +128,7 @@ def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniform start vector 1/V over all vertices."""
-    verts, _ = G.graph_tables(_adjacency(spark, data_dir))
+    verts, _ = G.graph_tables(_saved_adjacency(spark, data_dir, run_dir(spark, "parsed")))
     return R.initial_ranks(verts, R.STANDARD).select(F.col("key").alias("page"), "rank")
 
 
@@ -133,7 +136,7 @@ def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rank(spark: SparkSession, data_dir: str, profile: R.Profile, steps: int | None = None, **kwargs) -> DataFrame:
-    verts, edges = G.graph_tables(_adjacency(spark, data_dir))
+    verts, edges = G.graph_tables(_saved_adjacency(spark, data_dir, run_dir(spark, "parsed")))
     return R.pagerank(verts, edges, profile, steps, **kwargs)
 
 
@@ -169,7 +172,7 @@ def pagerank_converged(spark: SparkSession, data_dir: str, tolerance: float = 1e
 
 def rank_mass_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dangling mass used and total rank after each of the ten standard steps."""
-    verts, edges = G.graph_tables(_adjacency(spark, data_dir))
+    verts, edges = G.graph_tables(_saved_adjacency(spark, data_dir, run_dir(spark, "parsed")))
     stats = R.rank_mass_by_step(verts, edges, R.STANDARD)
     return spark.createDataFrame(
         [(s.step, s.dangling_mass, s.total_rank) for s in stats], "step INT, dangling_mass DOUBLE, total_rank DOUBLE"
@@ -226,7 +229,7 @@ def _matrix_graph(adj: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def dense_page_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids 0..V-1 for all vertices in name order."""
-    verts, _ = G.graph_tables(_adjacency(spark, data_dir))
+    verts, _ = G.graph_tables(_saved_adjacency(spark, data_dir, run_dir(spark, "parsed")))
     return M.assign_ids(verts.select(F.col("key").alias("page")))
 
 
@@ -236,20 +239,20 @@ def _encoded(adj: DataFrame, ids: DataFrame) -> DataFrame:
 
 def encoded_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's merged link list with names replaced by dense ids."""
-    adj = _adjacency(spark, data_dir)
+    adj = _saved_adjacency(spark, data_dir, run_dir(spark, "parsed"))
     ids, _, _ = _matrix_graph(adj)
     return _encoded(adj, ids)
 
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse column-stochastic link matrix (row = target id, col = source id)."""
-    _, _, matrix = _matrix_graph(_adjacency(spark, data_dir))
+    _, _, matrix = _matrix_graph(_saved_adjacency(spark, data_dir, run_dir(spark, "parsed")))
     return matrix
 
 
 def in_link_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vertex id: dangling flag and weighted in-links sorted by source id."""
-    _, vertices, matrix = _matrix_graph(_adjacency(spark, data_dir))
+    _, vertices, matrix = _matrix_graph(_saved_adjacency(spark, data_dir, run_dir(spark, "parsed")))
     return M.in_link_rows(matrix, vertices.select(F.col("key").alias("id"), "is_dangling"))
 
 
@@ -261,13 +264,13 @@ def _rank_matrix(adj: DataFrame, profile: R.Profile, **kwargs) -> tuple[DataFram
 
 def pagerank_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard PageRank computed over dense ids and the sparse matrix, decoded at the end."""
-    ids, ranks = _rank_matrix(_adjacency(spark, data_dir), R.STANDARD)
+    ids, ranks = _rank_matrix(_saved_adjacency(spark, data_dir, run_dir(spark, "parsed")), R.STANDARD)
     return M.decode_ids(ranks.select(F.col("key").alias("id"), "rank"), ids).select("id", "page", "rank")
 
 
 def pagerank_low_damping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse-matrix program's recurrence: d = 0.15, zero start, nine steps."""
-    ids, ranks = _rank_matrix(_adjacency(spark, data_dir), R.LOW_DAMPING)
+    ids, ranks = _rank_matrix(_saved_adjacency(spark, data_dir, run_dir(spark, "parsed")), R.LOW_DAMPING)
     return M.decode_ids(ranks.select(F.col("key").alias("id"), "rank"), ids).select("page", "rank")
 
 
@@ -330,7 +333,7 @@ def save_graph_tables(adj: DataFrame, path: str) -> DataFrame:
 def save_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the dump once and store the graph tables; returns the dictionary."""
     out = out_dir or run_dir(spark, "save_graph")
-    return save_graph_tables(_adjacency(spark, data_dir), out)
+    return save_graph_tables(_saved_adjacency(spark, data_dir, run_dir(spark, "parsed")), out)
 
 
 def load_graph_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -391,7 +394,7 @@ def leaky_top100(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     try:
         adj = spark.read.parquet(f"{out}/adjacency")
     except AnalysisException:
-        adj = _saved_adjacency(spark, data_dir, out)
+        adj = _saved_adjacency(spark, data_dir, out, mode="overwrite")
     merged = G.merge_duplicate_pages(adj).select("page", "links")
     done = _completed_rounds(spark, out)
     if done == 0:

@@ -65,16 +65,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a raw table as a file stream: every Parquet file in ``data_dir`` whose name
-    starts with ``<name>`` (``<name>.parquet``, ``<name>-0007.parquet``, ...) becomes
-    input, including files that arrive later."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
-    )
+def read_stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a raw table as a stream, whether it is a folder of part files or single files.
+
+    Everything at ``<data_dir>/<name>*.parquet`` is input, including files that arrive
+    later, in the folder or beside it.
+    """
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 # --- the same raw tables read from their original text files --------------------------
