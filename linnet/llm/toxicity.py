@@ -12,13 +12,13 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linnet.llm.common import steps
 
 #: Labelled documents of each class that are learned from at most, and characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 5000, 20_000
+SAMPLE_DOCS, SAMPLE_CHARS = 3000, 20_000
 #: Expressions whose log-likelihoods differ by less have the shared probability in both
 #: models: such differences come from topics and languages.
 EVIDENCE = 1.5
@@ -105,10 +105,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     marked = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     shares = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
     size = min([SAMPLE_DOCS, *shares.values()])  # as many of each class
-    chosen = marked.withColumn("place", place).where(F.col("place") <= size)
-    chosen = chosen.select(F.col("doc_id").alias("labelled_id"), "toxic", (F.col("place") % 4 == 0).alias("tests"))
+    place = F.xxhash64("doc_id")
+    first = lambda toxic: marked.where(F.col("toxic") == toxic).orderBy(place, "doc_id").limit(size)
+    chosen = first(0).union(first(1)).select(
+        F.col("doc_id").alias("labelled_id"), "toxic", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("tests")
+    )
     sample = docs.join(F.broadcast(chosen), docs.doc_id == chosen.labelled_id)  # at most two samples of ids
     sample = sample.select("tests", "toxic", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text"))
     sample = sample.toPandas()
