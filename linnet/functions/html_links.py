@@ -55,14 +55,15 @@ def content_hrefs(html: str | None, container_id: str | None = "bodyContent") ->
     return True, hrefs
 
 
-#: HTML elements that never have an end tag, so they do not open a nesting level.
-VOID_ELEMENTS = frozenset(
-    ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"]
-)
+class _LenientCollector(HTMLParser):
+    """Forgiving variant: HTML tokenizer that tolerates unclosed tags, bare ``&`` and bad nesting.
 
+    Only the nesting of ``div`` elements decides where the container ends, so other tags
+    that are unclosed or stray change nothing.
+    """
 
-class _LenientCollector(HTMLParser):
-    """Forgiving variant: HTML tokenizer that tolerates unclosed tags, bare ``&`` and bad nesting."""
+    # As in XML, no element's content is plain text; an unclosed one cannot swallow the rest.
+    CDATA_CONTENT_ELEMENTS = RCDATA_CONTENT_ELEMENTS = ()
 
     def __init__(self, container_id: str | None) -> None:
         super().__init__(convert_charrefs=True)
@@ -73,28 +74,18 @@ class _LenientCollector(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = dict(attrs)
-        if self.depth == 0:
-            if not self.closed and tag == "div" and (values.get("id") or "").lower() == self.wanted:
+        if tag == "div":
+            if self.depth > 0:
+                self.depth += 1
+            elif not self.closed and (values.get("id") or "").lower() == self.wanted:
                 self.depth = 1
-            return
-        if tag == "a":
-            href = values.get("href")
-            if href is not None:
-                self.hrefs.append(href)
-        if tag not in VOID_ELEMENTS:
-            self.depth += 1
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.depth > 0 and tag == "a":
-            href = dict(attrs).get("href")
-            if href is not None:
-                self.hrefs.append(href)
+        elif tag == "a" and self.depth > 0 and values.get("href") is not None:
+            self.hrefs.append(values["href"])
 
     def handle_endtag(self, tag: str) -> None:
-        if self.depth > 0 and self.wanted is not None and tag not in VOID_ELEMENTS:
+        if tag == "div" and self.depth > 0 and self.wanted is not None:
             self.depth -= 1
-            if self.depth == 0:
-                self.closed = True
+            self.closed = self.depth == 0
 
 
 def lenient_content_hrefs(html: str | None, container_id: str | None = "bodyContent") -> list[str]:

@@ -2,7 +2,7 @@
 
 Inputs (from ``graph.graph_tables`` or the matrix form):
 
-* vertices ``(key, is_page, is_dangling)`` -- ``key`` is a page name or an integer id;
+* vertices ``(key, is_page, is_dangling, out_degree)`` -- ``key`` is a page name or an integer id;
 * edges ``(src, dst, weight)`` -- each source's weights sum to 1.
 
 Each step computes, with ``N`` and the dangling mass ``D`` set by the profile,
@@ -18,6 +18,11 @@ never shuffled again after the first write.  Writing each step into the session'
 checkpoint folder cuts lineage and plan statistics and survives executor loss.
 ``D`` is one number per step, observed while the step's ranks are written, so a
 step is a single Spark job.
+
+A source with more than an even task's share of all links would make its bucket the
+slowest task of every step.  The links of such hubs are kept apart, spread over all tasks,
+and joined to the hubs' own ranks.  No more sources than tasks can have that many links,
+so those ranks are few at any size and are broadcast.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linnet.session import checkpoint_dir, run_dir
@@ -60,7 +65,8 @@ LINKED_ONLY = Profile(drop_unreached=True)
 #: The sparse-matrix rounds: links followed with probability 0.15, zero start, nine steps.
 LOW_DAMPING = Profile(damping=0.15, steps=9, start="zero", norm="pages", dangling="pages", first_dangling="count_over_pages")
 
-PROFILES = {"standard": STANDARD, "leaky": LEAKY, "linked_only": LINKED_ONLY, "low_damping": LOW_DAMPING}
+#: Links that one task joins without trouble; a source with fewer is never treated as a hub.
+HUB_LINKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -75,19 +81,29 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def save_bucketed(df: DataFrame, column: str, buckets: int, label: str) -> DataFrame:
-    """Write ``df`` as a table bucketed on ``column`` into the checkpoint folder and read it back.
+class RunTables:
+    """Bucketed tables of one run, in a database of their own below the checkpoint folder.
 
     Bucketed tables keep their hash partitioning when read, so joins between tables
     bucketed on the join key with the same bucket count need no exchange, and the
-    write cuts lineage and plan statistics like a checkpoint does.  The table is
-    external: it lives in the shared checkpoint folder, not in the warehouse.
+    write cuts lineage and plan statistics like a checkpoint does.  Dropping a table
+    also frees its storage.
     """
-    spark = df.sparkSession
-    path = run_dir(spark, label)
-    name = "linnet_" + path.rsplit("/", 1)[-1].replace("-", "_")
-    df.write.format("parquet").bucketBy(buckets, column).option("path", path).saveAsTable(name)
-    return spark.table(name)
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        path = run_dir(spark, label)
+        self.spark, self.database = spark, "linnet_" + path.rsplit("/", 1)[-1].replace("-", "_")
+        spark.sql(f"CREATE DATABASE {self.database} LOCATION '{path}'")
+
+    def save(self, df: DataFrame, column: str, name: str) -> DataFrame:
+        """Write ``df`` bucketed on ``column``, one bucket per shuffle partition, and read it back."""
+        table = f"{self.database}.{name}"
+        df.write.format("parquet").bucketBy(_partitions(df), column).saveAsTable(table)
+        return self.spark.table(table)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
 
 
 @dataclass(frozen=True)
@@ -98,23 +114,39 @@ class GraphCounts:
     dangling_pages: int
 
 
-def prepare_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, GraphCounts]:
-    """Partition vertices by key and edges by source, checkpoint both, and count the
-    vertex kinds in the same pass (the counts ride along the checkpoint job)."""
-    checkpoint_dir(vertices.sparkSession)
+@dataclass(frozen=True)
+class StoredGraph:
+    """Vertices, the edges of ordinary sources, and those of hubs (None without hubs)."""
+
+    vertices: DataFrame
+    edges: DataFrame
+    counts: GraphCounts
+    hubs: list
+    hub_edges: DataFrame | None
+
+
+def store_graph(vertices: DataFrame, edges: DataFrame, tables: RunTables) -> StoredGraph:
+    """Store vertices by key and edges by source, and count the vertex kinds."""
     n = _partitions(vertices)
-    seen = Observation("graph_counts")
-    counted = vertices.select("key", "is_page", "is_dangling").observe(
-        seen,
+    rows = vertices.select("key", "is_page", "is_dangling", "out_degree")
+    verts = tables.save(rows.repartition(n, "key"), "key", "vertices")
+    c = verts.agg(
         F.count(F.lit(1)).alias("v"),
         F.count_if("is_page").alias("p"),
         F.count_if("is_dangling").alias("d"),
         F.count_if(F.col("is_dangling") & F.col("is_page")).alias("dp"),
-    )
-    verts = save_bucketed(counted.repartition(n, "key"), "key", n, "pagerank-vertices")
-    links = save_bucketed(edges.select("src", "dst", "weight").repartition(n, "src"), "src", n, "pagerank-edges")
-    c = seen.get
-    return verts, links, GraphCounts(int(c["v"]), int(c["p"]), int(c["d"]), int(c["dp"]))
+        F.coalesce(F.sum("out_degree"), F.lit(0)).alias("links"),
+    ).first()
+    # at most n sources can have more than an n-th of all links
+    hubs = [r["key"] for r in verts.where(F.col("out_degree") > max(HUB_LINKS, c["links"] / n)).select("key").collect()]
+    edges = edges.select("src", "dst", "weight")
+    hub_edges = None
+    if hubs:
+        of_hub = F.col("src").isin(hubs)
+        hub_edges = tables.save(edges.where(of_hub).repartition(n, "dst"), "dst", "hub_edges")
+        edges = edges.where(~of_hub)
+    links = tables.save(edges.repartition(n, "src"), "src", "edges")
+    return StoredGraph(verts, links, GraphCounts(int(c["v"]), int(c["p"]), int(c["d"]), int(c["dp"])), hubs, hub_edges)
 
 
 def initial_ranks(vertices: DataFrame, profile: Profile = STANDARD, counts: tuple[int, int] | None = None) -> DataFrame:
@@ -163,8 +195,7 @@ def _mass(ranks: DataFrame, profile: Profile) -> tuple[float, float]:
 
 
 def pagerank_step(
-    verts: DataFrame,
-    edges: DataFrame,
+    graph: StoredGraph,
     ranks: DataFrame,
     damping: float,
     n: int,
@@ -174,11 +205,14 @@ def pagerank_step(
 ) -> DataFrame:
     """One update of the recurrence; returns ``(key, is_page, is_dangling, rank)``
     (plus ``previous``, the rank before the step, with ``keep_previous``)."""
-    contributions = (
-        edges.join(ranks.select(F.col("key").alias("src"), "rank"), "src")
-        .groupBy("dst")
-        .agg(F.sum(F.col("weight") * F.col("rank")).alias("incoming"))
-    )
+    share = (F.col("weight") * F.col("rank")).alias("share")
+    sources = ranks.select(F.col("key").alias("src"), "rank")
+    shares = graph.edges.join(sources, "src").select("dst", share)
+    if graph.hub_edges is not None:
+        hub_ranks = F.broadcast(sources.where(F.col("src").isin(graph.hubs)))
+        shares = shares.union(graph.hub_edges.join(hub_ranks, "src").select("dst", share))
+    contributions = shares.groupBy("dst").agg(F.sum("share").alias("incoming"))
+    verts = graph.vertices
     how = "inner" if drop_unreached else "left"
     joined = verts.join(contributions, verts["key"] == contributions["dst"], how)
     base = (1.0 - damping) / n + damping * dangling_mass / n
@@ -204,7 +238,8 @@ def pagerank(
 
     ``steps`` overrides the profile's count.  ``start`` replaces the start vector
     (a table with ``key`` and ``rank``; missing vertices start at 0).  ``on_step`` is
-    called after each step with the step's stored ranks, e.g. to write each round.
+    called after each step with the step's stored ranks, e.g. to write each round; it must
+    not keep them, since a step's table is dropped once the next one is written.
     With ``tolerance``, steps continue until no rank changes by more than that
     fraction of itself (at most ``max_steps``; exceeding it raises).  ``first_step``
     numbers the first step run, so a job resumed after step k passes k + 1 and runs
@@ -213,17 +248,18 @@ def pagerank(
     Each step is one Spark job: the step's ranks are written as a bucketed table and
     the total and dangling rank (and the largest change) are observed in that same job.
     """
-    verts, links, counts = prepare_graph(vertices, edges)
-    buckets = _partitions(verts)
+    checkpoint_dir(vertices.sparkSession)
+    tables = RunTables(vertices.sparkSession, "pagerank")
+    graph = store_graph(vertices, edges, tables)
+    verts, counts = graph.vertices, graph.counts
     v, p = counts.vertices, counts.pages
     if v == 0:
         empty = verts.select("key", "is_page", "is_dangling", F.lit(0.0).alias("rank"))
         return empty if tolerance is None else empty.withColumn("steps", F.lit(0))
     if start is not None:
         joined = verts.join(start.select("key", "rank"), "key", "left")
-        ranks = save_bucketed(
-            joined.select("key", "is_page", "is_dangling", F.coalesce("rank", F.lit(0.0)).alias("rank")), "key", buckets, "pagerank-start"
-        )
+        begun = joined.select("key", "is_page", "is_dangling", F.coalesce("rank", F.lit(0.0)).alias("rank"))
+        ranks = tables.save(begun, "key", f"step_{first_step - 1}")
         _, dangling_mass = _mass(ranks, profile)
     else:
         ranks = initial_ranks(verts, profile, (v, p))
@@ -253,8 +289,8 @@ def pagerank(
         if tolerance is not None:
             change = F.abs(F.col("rank") - F.coalesce("previous", F.lit(0.0))) / F.greatest(F.abs("rank"), F.lit(1e-300))
             metrics.append(F.coalesce(F.max(change), F.lit(0.0)).alias("change"))
-        new_ranks = pagerank_step(verts, links, ranks, profile.damping, n, d_mass, profile.drop_unreached, tolerance is not None)
-        new_ranks = save_bucketed(new_ranks.observe(measured, *metrics), "key", buckets, f"pagerank-step-{step}")
+        new_ranks = pagerank_step(graph, ranks, profile.damping, n, d_mass, profile.drop_unreached, tolerance is not None)
+        new_ranks = tables.save(new_ranks.observe(measured, *metrics), "key", f"step_{step}")
         if tolerance is not None:
             new_ranks = new_ranks.drop("previous")
         m = measured.get
@@ -262,12 +298,16 @@ def pagerank(
         stats = StepStats(step, d_mass, float(m["total"]), float(m["change"]) if tolerance is not None else None)
         if on_step is not None:
             on_step(step, new_ranks, stats)
+        tables.drop(f"step_{step - 1}")
         ranks = new_ranks
         if tolerance is not None and stats.max_relative_change <= tolerance:
-            return ranks.withColumn("steps", F.lit(step))
-    if tolerance is not None:
-        raise RuntimeError(f"PageRank did not converge to {tolerance} within {max_steps} steps")
-    return ranks
+            break
+    else:
+        if tolerance is not None:
+            raise RuntimeError(f"PageRank did not converge to {tolerance} within {max_steps} steps")
+    if step >= first_step:  # otherwise the start vector is returned, which reads the vertices
+        tables.drop("vertices", "edges", "hub_edges")
+    return ranks if tolerance is None else ranks.withColumn("steps", F.lit(step))
 
 
 def rank_mass_by_step(vertices: DataFrame, edges: DataFrame, profile: Profile = STANDARD, steps: int | None = None) -> list[StepStats]:

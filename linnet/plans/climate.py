@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linnet.functions.formatting import station_means_line, station_series_line
 from linnet.operators import climate as C
 from linnet.session import run_dir
-from linnet.sources.tables import read_table
+from linnet.sources.tables import read_readings_text, read_table, short_reading_lines
 from linnet.sources.text_files import save_table, write_lines
 
 
@@ -72,6 +73,14 @@ def station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.station_series(_obs(spark, data_dir))
 
 
+def station_year_partials_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sums and counts per station and year, stored so that parts can be added up later."""
+    out = out_dir or run_dir(spark, "station_year_partials")
+    raw = _raw(spark, data_dir)
+    C.quarantined_readings(raw).write.parquet(f"{out}/quarantine")
+    return save_table(C.station_year_partials(C.read_observations(raw)), f"{out}/result")
+
+
 def _means_report(spark: SparkSession, data_dir: str, out_dir: str | None, missing: str, name: str) -> DataFrame:
     out = out_dir or run_dir(spark, name)
     raw = _raw(spark, data_dir)
@@ -105,3 +114,34 @@ def station_series_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     saved = save_table(result, f"{out}/result")
     write_lines(saved, "line", f"{out}/lines")
     return saved
+
+
+# --- jobs over the original yearly CSV files ------------------------------------------
+
+
+def store_csv_readings(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Yearly CSV files stored as a raw readings table; lines with too few fields are set
+    aside with their file."""
+    out = out_dir or run_dir(spark, "csv_readings")
+    short_reading_lines(spark, csv_dir).write.parquet(f"{out}/short_lines")
+    return save_table(read_readings_text(spark, csv_dir), f"{out}/readings")
+
+
+def station_climate(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Overall means and the yearly series of each station, from yearly CSV files.
+
+    Both are also written as text lines.  The readings are summed once, per station and
+    year; everything else is made from those sums.
+    """
+    out = out_dir or run_dir(spark, "station_climate")
+    raw = store_csv_readings(spark, csv_dir, out)
+    C.quarantined_readings(raw).write.parquet(f"{out}/quarantine")
+    yearly = save_table(C.station_year_partials(C.read_observations(raw)), f"{out}/yearly")
+    means = C.merge_partials(yearly, ["station_id"]).withColumn("means_line", station_means_line("NULL"))
+    series = C.fold_series(C.with_means(yearly), *C.PARTIAL_COLUMNS, "mean_tmin", "mean_tmax")
+    series = series.withColumn("series_line", station_series_line())
+    saved = save_table(means.join(series, "station_id"), f"{out}/result")
+    write_lines(saved, "means_line", f"{out}/means")
+    write_lines(saved, "series_line", f"{out}/series")
+    years = F.transform("series", lambda y: F.struct(y["year"].alias("year"), y["mean_tmin"].alias("mean_tmin"), y["mean_tmax"].alias("mean_tmax")))
+    return saved.select("station_id", "mean_tmin", "mean_tmax", years.alias("series"))

@@ -13,8 +13,8 @@ from linnet.operators import ranking as R
 from linnet.operators.selection import top_k
 from linnet.session import run_dir
 from linnet.sources import adjacency as A
-from linnet.sources.tables import read_table
-from linnet.sources.text_files import save_table
+from linnet.sources.tables import read_dump_text, read_table
+from linnet.sources.text_files import save_table, table_if_present
 
 TOP_K = 100
 
@@ -31,12 +31,9 @@ def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.page_adjacency(_parsed(spark, data_dir))
 
 
-def _saved_adjacency(spark: SparkSession, data_dir: str, out: str, mode: str = "errorifexists") -> DataFrame:
-    """Parse the dump once and keep the adjacency as a table for the rest of the job.
-
-    A job that can restart passes ``mode="overwrite"``, so a half-written table is replaced.
-    """
-    return save_table(_adjacency(spark, data_dir), f"{out}/adjacency", mode)
+def _saved_adjacency(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Parse the dump once and keep the adjacency as a table for the rest of the job."""
+    return save_table(_adjacency(spark, data_dir), f"{out}/adjacency")
 
 
 # --- reading and parsing -------------------------------------------------------------
@@ -179,6 +176,19 @@ def rank_mass_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pagerank_by_step(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every vertex's rank after each of the ten standard steps."""
+    out = out_dir or run_dir(spark, "pagerank_by_step")
+    schema = "step INT, page STRING, rank DOUBLE"
+    spark.createDataFrame([], schema).write.parquet(f"{out}/ranks")
+
+    def keep(step: int, ranks: DataFrame, _stats: R.StepStats) -> None:
+        _named(ranks).select(F.lit(step).alias("step"), "page", "rank").write.mode("append").parquet(f"{out}/ranks")
+
+    _rank(spark, data_dir, R.STANDARD, on_step=keep)
+    return spark.read.schema(schema).parquet(f"{out}/ranks")
+
+
 def _top(ranks: DataFrame) -> DataFrame:
     return top_k(_named(ranks), TOP_K, "rank", "page")
 
@@ -209,16 +219,31 @@ def _write_ranking(best: DataFrame, path: str, layout: str, mode: str = "errorif
     best.select(line.alias("value"), "position").coalesce(1).sortWithinPartitions("position").select("value").write.mode(mode).text(path)
 
 
+def rank_dump_files(spark: SparkSession, dump_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From dump files (plain or bzip2) to the complete ranking, highest first.
+
+    Lines that yield no page are set aside with the reason.  The ranking is also written as
+    ``rank<TAB>page`` lines, in order from one text file to the next.
+    """
+    out = out_dir or run_dir(spark, "rank_dump_files")
+    parsed = save_table(L.parse_dump(read_dump_text(spark, dump_dir)), f"{out}/parsed")
+    L.malformed_pages(parsed).write.parquet(f"{out}/set_aside")
+    verts, edges = G.graph_tables(L.page_adjacency(parsed))
+    complete = top_k(_named(R.pagerank(verts, edges, R.STANDARD)), None, "rank", "page")
+    complete.select(F.concat_ws("\t", F.col("rank").cast("string"), "page").alias("value")).write.text(f"{out}/ranking")
+    return complete
+
+
 # --- matrix form ---------------------------------------------------------------------
 
 
 def _matrix_graph(adj: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Encode the graph once: ``ids (page, id)``, ``vertices (key=id, is_page, is_dangling)``
+    """Encode the graph once: ``ids (page, id)``, ``vertices (key=id, is_page, is_dangling, out_degree)``
     and ``matrix (row, col, weight)``, all built from edge rows (no list is gathered)."""
     verts, edges = G.graph_tables(adj)
     ids = M.assign_ids(verts.select(F.col("key").alias("page")))
     by_name = ids.select(F.col("page").alias("key"), F.col("id"))
-    vertices = verts.join(by_name, "key").select(F.col("id").alias("key"), "is_page", "is_dangling")
+    vertices = verts.join(by_name, "key").select(F.col("id").alias("key"), "is_page", "is_dangling", "out_degree")
     matrix = (
         edges.join(by_name.withColumnRenamed("key", "src").withColumnRenamed("id", "col"), "src")
         .join(by_name.withColumnRenamed("key", "dst").withColumnRenamed("id", "row"), "dst")
@@ -289,6 +314,26 @@ def dump_to_ranked_adjacency(spark: SparkSession, data_dir: str, out_dir: str |
     return saved
 
 
+def ranked_adjacency_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merged pages written as ``page->links->0.0`` lines and read back from them.
+
+    Pages that the layout cannot hold are set aside; they keep their parsed links and have
+    no rank.
+    """
+    out = out_dir or run_dir(spark, "ranked_adjacency_round_trip")
+    merged = G.merge_duplicate_pages(_adjacency(spark, data_dir)).select(
+        "page", "links", F.contains("page", F.lit(",")).alias("comma_in_name"), (~A.fits_ranked_adjacency(F.col("page"), F.col("links"))).alias("set_aside")
+    )
+    merged = save_table(merged, f"{out}/merged")
+    aside = merged.where("set_aside")
+    aside.select("page").write.parquet(f"{out}/set_aside")
+    merged.where("not set_aside").select(A.ranked_adjacency_line(F.col("page"), F.col("links"), F.lit(0.0)).alias("value")).write.text(f"{out}/lines")
+    read = A.read_ranked_adjacency(spark.read.text(f"{out}/lines"), "value")
+    columns = ["page", "links", "rank", "comma_in_name", "set_aside"]
+    read = read.withColumns({"comma_in_name": F.lit(False), "set_aside": F.lit(False)})
+    return read.select(*columns).union(aside.withColumn("rank", F.lit(None).cast("double")).select(*columns))
+
+
 def dump_to_link_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every kept page line as ``page->T1~T2`` (repeated names not merged)."""
     out = out_dir or run_dir(spark, "dump_to_link_lists")
@@ -352,9 +397,10 @@ def rank_stored_graph(spark: SparkSession, path: str, k: int = TOP_K) -> DataFra
     tables = load_graph_tables(spark, path)
     encoded = tables["encoded_links"]
     ids = tables["dictionary"]
-    pages = encoded.select(F.col("id").alias("key"), F.lit(True).alias("is_page"), (F.size("links") == 0).alias("is_dangling"))
+    degree = F.size("links")
+    pages = encoded.select(F.col("id").alias("key"), F.lit(True).alias("is_page"), (degree == 0).alias("is_dangling"), degree.alias("out_degree"))
     ghosts = ids.select(F.col("id").alias("key")).join(pages.select("key"), "key", "left_anti").select(
-        "key", F.lit(False).alias("is_page"), F.lit(True).alias("is_dangling")
+        "key", F.lit(False).alias("is_page"), F.lit(True).alias("is_dangling"), F.lit(0).alias("out_degree")
     )
     edges = tables["matrix"].select(F.col("col").alias("src"), F.col("row").alias("dst"), "weight")
     start = tables["start_ranks"].select(F.col("id").alias("key"), "rank")
@@ -377,42 +423,48 @@ def load_graph_and_rank(spark: SparkSession, data_dir: str, graph_dir: str | Non
 
 
 def _completed_rounds(spark: SparkSession, out: str) -> int:
-    """The last round whose state was fully written (0 when none)."""
-    try:
-        row = spark.read.parquet(f"{out}/rounds").agg(F.max("round")).first()
-    except AnalysisException:
-        return 0
-    return int(row[0] or 0)
+    """The last round whose state was fully written; 0 is the parsed graph, -1 nothing."""
+    rounds = table_if_present(spark, f"{out}/rounds", "round INT")
+    last = None if rounds is None else rounds.agg(F.max("round")).first()[0]
+    return -1 if last is None else last
 
 
 def leaky_top100(spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 10) -> DataFrame:
     """The adjacency-file ranking job: parse, write ``page->links->0.0`` lines, run the
     lossy rounds writing each round's state, and report the top 100 as
-    ``rank<TAB>page`` lines.  Rerun with the same ``out_dir`` after a stop, it resumes
-    from the last complete round."""
+    ``rank<TAB>page`` lines.  Pages holding a comma do not fit that layout; they are set
+    aside by name and take part in the rounds, whose exact state is a table.  Rerun with the
+    same ``out_dir`` after a stop, the job resumes from the last complete round."""
     out = out_dir or run_dir(spark, "leaky_top100")
-    try:
-        adj = spark.read.parquet(f"{out}/adjacency")
-    except AnalysisException:
-        adj = _saved_adjacency(spark, data_dir, out, mode="overwrite")
-    merged = G.merge_duplicate_pages(adj).select("page", "links")
+
+    def finished(step: int) -> None:
+        spark.createDataFrame([(step,)], "round INT").write.mode("append").parquet(f"{out}/rounds")
+
     done = _completed_rounds(spark, out)
-    if done == 0:
+    if done < 0:
+        save_table(_adjacency(spark, data_dir), f"{out}/adjacency", mode="overwrite")
+    adj = spark.read.parquet(f"{out}/adjacency")
+    lists = G.merge_duplicate_pages(adj).select("page", "links")
+    # bucketed as the ranks are, so the rounds do not move the lists again
+    lists = R.RunTables(spark, "link-lists").save(lists, "page", "lists")
+    if done < 0:
         comma = A.has_comma(F.col("page"), F.col("links"))
-        merged.where(~comma).select(A.ranked_adjacency_line(F.col("page"), F.col("links"), F.lit(0.0)).alias("value")).write.mode(
-            "overwrite"
-        ).text(f"{out}/graph")
+        lists.where(comma).select("page").write.mode("overwrite").parquet(f"{out}/set_aside")
+        lines = lists.where(~comma).select(A.ranked_adjacency_line(F.col("page"), F.col("links"), F.lit(0.0)).alias("value"))
+        lines.write.mode("overwrite").text(f"{out}/graph")
+        finished(0)
+        done = 0
 
     def write_round(step: int, ranks: DataFrame, _stats: R.StepStats) -> None:
         state = ranks.select(F.col("key").alias("page"), "rank")
         state.write.mode("overwrite").parquet(f"{out}/state/round={step}")
-        text = state.join(merged, "page", "left").select(
+        text = state.join(lists, "page", "left").select(
             "page", F.coalesce("links", F.array().cast("array<string>")).alias("links"), "rank"
         )
         text.where(~A.has_comma(F.col("page"), F.col("links"))).select(
             A.ranked_adjacency_line(F.col("page"), F.col("links"), F.col("rank")).alias("value")
         ).write.mode("overwrite").text(f"{out}/state_text/round={step}")
-        spark.createDataFrame([(step,)], "round INT").write.mode("append").parquet(f"{out}/rounds")
+        finished(step)
 
     verts, edges = G.graph_tables(adj)
     if done >= steps:

@@ -26,8 +26,10 @@ def _state(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.read_ranked_adjacency(read_table(spark, data_dir, "ranked_adjacency"))
 
 
-def read_ranked_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid ``page->links->rank`` lines as (page, links, rank); cut-off lines are skipped."""
+def read_ranked_adjacency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid ``page->links->rank`` lines as (page, links, rank); cut-off lines are set aside."""
+    out = out_dir or run_dir(spark, "read_ranked_adjacency")
+    A.invalid_ranked_adjacency(read_table(spark, data_dir, "ranked_adjacency")).write.parquet(f"{out}/set_aside")
     return _state(spark, data_dir)
 
 
@@ -80,7 +82,9 @@ def resume_ranked_adjacency(spark: SparkSession, data_dir: str, out_dir: str | N
     state = save_table(A.read_ranked_adjacency(raw), f"{out}/state/round=0")
     verts, edges = G.graph_tables(state.select("page", "links"))
     start = state.groupBy(F.col("page").alias("key")).agg(F.max("rank").alias("rank"))
+    # bucketed as the ranks are, so the rounds do not move the lists again
     lists = state.groupBy("page").agg(F.flatten(F.collect_list("links")).alias("links"))
+    lists = R.RunTables(spark, "link-lists").save(lists, "page", "lists")
 
     def write_round(step: int, ranks: DataFrame, _stats: R.StepStats) -> None:
         rows = ranks.select(F.col("key").alias("page"), "rank").join(lists, "page", "left")
@@ -122,14 +126,14 @@ def rank_encoded_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionary = A.read_encoded_dictionary(lines)
     matrix = M.transition_matrix(adjacency)
     pages = adjacency.groupBy(F.col("id").alias("key")).agg(F.sum(F.size("links")).alias("out_degree")).select(
-        "key", F.lit(True).alias("is_page"), (F.col("out_degree") == 0).alias("is_dangling")
+        "key", F.lit(True).alias("is_page"), (F.col("out_degree") == 0).alias("is_dangling"), "out_degree"
     )
     others = (
         dictionary.select(F.col("id").alias("key"))
         .unionByName(adjacency.select(F.explode("links").alias("key")))
         .distinct()
         .join(pages.select("key"), "key", "left_anti")
-        .select("key", F.lit(False).alias("is_page"), F.lit(True).alias("is_dangling"))
+        .select("key", F.lit(False).alias("is_page"), F.lit(True).alias("is_dangling"), F.lit(0).alias("out_degree"))
     )
     edges = matrix.select(F.col("col").alias("src"), F.col("row").alias("dst"), "weight")
     ranks = R.pagerank(pages.unionByName(others), edges, R.LOW_DAMPING)

@@ -13,23 +13,20 @@ again, which makes reruns safe.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linnet.operators import climate as C
 from linnet.session import run_dir
 from linnet.sources.tables import read_table
-from linnet.sources.text_files import save_table
+from linnet.sources.text_files import save_table, table_if_present
 
 STORE_COLUMNS = ["station_id", *C.PARTIAL_COLUMNS, "merged_files"]
+LOG_SCHEMA = "source_file STRING, version INT"
 
 
 def _log(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{store}/log")
-    except AnalysisException:
-        return None
+    return table_if_present(spark, f"{store}/log", LOG_SCHEMA)
 
 
 def current_version(spark: SparkSession, store: str) -> int:
@@ -67,7 +64,7 @@ def merge_files(spark: SparkSession, store: str, partials_by_file: DataFrame, fi
     merged = combined.groupBy("station_id").agg(*[F.sum(c).cast("long").alias(c) for c in [*C.PARTIAL_COLUMNS, "merged_files"]])
     version = current_version(spark, store) + 1
     merged.write.mode("overwrite").parquet(f"{store}/versions/version={version}")
-    entries = spark.createDataFrame([(f, version) for f in todo], "source_file STRING, version INT")
+    entries = spark.createDataFrame([(f, version) for f in todo], LOG_SCHEMA)
     entries.write.mode("append").parquet(f"{store}/log")
     return version
 

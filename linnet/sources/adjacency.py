@@ -60,6 +60,12 @@ def has_comma(page: Column, links: Column) -> Column:
     return (F.instr(page, ",") > 0) | F.exists(links, lambda x: F.instr(x, ",") > 0)
 
 
+def fits_ranked_adjacency(page: Column, links: Column) -> Column:
+    """Whether the layout can hold a page: no name has a comma, an arrow or a line break."""
+    plain = lambda name: ~name.rlike(r",|->|[\n\r]")
+    return plain(page) & F.forall(links, plain)
+
+
 # --- link lists ----------------------------------------------------------------------
 
 

@@ -8,7 +8,7 @@ tables from the original files (yearly CSV files, page dumps, plain text).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,47 +77,63 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 # --- the same raw tables read from their original text files --------------------------
 
 
-def _file_name() -> Column:
-    return F.element_at(F.split(F.input_file_name(), "/"), -1)
+def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of plain or compressed text files as ``(file, value)``.
 
-
-def read_readings_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Headerless yearly CSV files (``station,yyyyMMdd,ELEMENT,value,m,q,s,time``) as raw
-    ``readings`` rows: every field stays text, blank flags become null and
-    ``source_file`` is the file name.  Plain or compressed files, one file or a folder."""
+    ``file`` is the file's name or, for files in folders like ``file=1991.csv``, that value.
+    """
     lines = spark.read.text(paths)
-    parts = F.split(F.col("value"), ",")
+    folders = [c for c in lines.columns if c != "value"]
+    name = F.col(folders[0]).cast("string") if folders else F.col("_metadata.file_name")
+    return lines.select(name.alias("file"), "value")
+
+
+def _numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``read_text_files`` with a unique ``line_id`` that rises in file and line order.
+
+    Spark reads files in blocks and in no order, so blocks are numbered by path and place
+    (one row per block) and lines within them as they are read.
+    """
+    place = [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_from")]
+    lines = read_text_files(spark, paths).select("*", *place, F.monotonically_increasing_id().alias("_at"))
+    blocks = spark.read.text(paths).select(*place).distinct()
+    blocks = blocks.withColumn("_block", F.row_number().over(Window.orderBy("_path", "_from")).cast("long"))
+    in_block = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = lines.join(blocks, ["_path", "_from"])
+    return numbered.select((F.shiftleft("_block", 33) + in_block).alias("line_id"), "file", "value")
+
+
+#: Fields that a line of a yearly file must have: station, date, element and value.
+LEAST_FIELDS = 4
+
 
-    def field(i: int, blank_is_null: bool = False):
-        value = F.get(parts, i)
-        return F.when(F.trim(value) != "", value) if blank_is_null else F.coalesce(value, F.lit(""))
+def _reading_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return read_text_files(spark, paths).withColumn("fields", F.split(F.col("value"), ","))
 
-    return lines.select(
-        field(0).alias("station_id"),
-        field(1).alias("obs_date"),
-        field(2).alias("element"),
-        field(3).alias("value"),
-        field(4, True).alias("m_flag"),
-        field(5, True).alias("q_flag"),
-        field(6, True).alias("s_flag"),
-        field(7, True).alias("obs_time"),
-        _file_name().alias("source_file"),
-    )
+
+def read_readings_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Headerless yearly CSV files (``station,yyyyMMdd,ELEMENT,value,m,q,s,time``) as raw
+    ``readings`` rows, one for each line with four fields or more: every field stays text
+    as written, empty flags and times become null and ``source_file`` is the file name."""
+    lines = _reading_lines(spark, paths).where(F.size("fields") >= LEAST_FIELDS)
+    names = READINGS_SCHEMA.fieldNames()[:-1]
+    given = [F.get("fields", F.lit(i)) for i in range(len(names))]
+    given[LEAST_FIELDS:] = [F.when(f != "", f) for f in given[LEAST_FIELDS:]]
+    return lines.select(*[f.alias(name) for f, name in zip(given, names)], F.col("file").alias("source_file"))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Add a unique ``line_id`` that increases with file order and position in the file."""
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
+def short_reading_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of yearly CSV files with too few fields, as ``(source_file, line)``."""
+    lines = _reading_lines(spark, paths).where(F.size("fields") < LEAST_FIELDS)
+    return lines.select(F.col("file").alias("source_file"), F.col("value").alias("line"))
 
 
 def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Page dump files (plain or bzip2, one ``Name:<html>`` page per line) as raw
     ``dump_lines`` rows with the file name in ``chunk``."""
-    lines = spark.read.text(paths).select(_file_name().alias("chunk"), F.col("value").alias("line"))
-    return _numbered(lines).select("line_id", "chunk", "line")
+    return _numbered_lines(spark, paths).select("line_id", F.col("file").alias("chunk"), F.col("value").alias("line"))
 
 
 def read_corpus_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Plain text files as raw ``corpus_lines`` rows (line without its newline, file name)."""
-    lines = spark.read.text(paths).select(_file_name().alias("file"), F.col("value").alias("text"))
-    return _numbered(lines).select("line_id", "file", "text")
+    return _numbered_lines(spark, paths).select("line_id", "file", F.col("value").alias("text"))

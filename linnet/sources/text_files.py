@@ -6,6 +6,7 @@ back, so handing the result to a caller never recomputes the job.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,11 @@ def save_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text folder back as a ``value`` column."""
-    return spark.read.text(path)
+def table_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None if the path does not exist; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

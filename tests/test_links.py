@@ -64,3 +64,19 @@ def test_dump_lines_are_covered_once(spark, small_dir):
     hrefs = P.body_hrefs(spark, small_dir)
     assert hrefs.where("ok and hrefs is null").count() == 0
     assert hrefs.where("not ok and hrefs is not null").count() == 0
+
+
+def test_lenient_parser_follows_only_divs():
+    # made-up pages with an unclosed paragraph, a stray end tag and an unclosed script
+    page = '<html><div id="bodyContent"><p><a href="A">{}<div><a href="B"/></div></div><a href="footer"></html>'
+    for extra in ("", "</b>", "<br>", "</p></p>", "<script>", "<title>"):
+        assert lenient_content_hrefs(page.format(extra)) == ["A", "B"]
+    assert lenient_content_hrefs('<div id="bodyContent"/><a href="x"></a>') == []
+
+
+def test_lenient_parser_agrees_with_the_strict_one_on_well_formed_pages(spark, small_dir):
+    lines = [r.line for r in spark.read.parquet(f"{small_dir}/dump_lines.parquet").select("line").collect() if ":" in r.line]
+    pages = [line.split(":", 1)[1].replace("HREF=", "href=") for line in lines]
+    parsed = [(content_hrefs(page), lenient_content_hrefs(page)) for page in pages]
+    assert sum(ok for (ok, _), _ in parsed) > 50
+    assert all(strict == lenient for (ok, strict), lenient in parsed if ok)

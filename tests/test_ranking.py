@@ -97,7 +97,7 @@ def test_dump_ranks_equal_brute_force(spark, small_dir):
         assert math.isclose(got[k], want[k], rel_tol=1e-9)
     top = sorted(P.top_pages(spark, small_dir).collect(), key=lambda r: r.position)
     expected = sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))[: len(top)]
-    assert [r.page for r in top][:20] == [k for k, _ in expected][:20]
+    assert [r.page for r in top] == [k for k, _ in expected]
 
 
 def test_dense_ids_are_in_name_order_for_any_partitioning(spark):
@@ -126,3 +126,63 @@ def test_rank_mass_by_step_conserves(spark, small_dir):
     rows = P.rank_mass_by_step(spark, small_dir).collect()
     assert [r.step for r in rows] == list(range(1, 11))
     assert all(math.isclose(r.total_rank, 1.0, abs_tol=1e-9) for r in rows)
+
+
+def test_a_hub_holding_a_third_of_all_links_is_spread_and_changes_no_rank(spark, monkeypatch):
+    graph = {f"p{i}": [f"p{(i * 7 + k) % 60}" for k in range(2)] for i in range(60)} | {"hub": [f"p{i}" for i in range(60)]}
+    want = brute.pagerank(graph)
+    monkeypatch.setattr(R, "HUB_LINKS", 10)
+    verts, edges = _tables(spark, graph)
+    tables = R.RunTables(spark, "hub-test")
+    stored = R.store_graph(verts, edges, tables)
+    assert stored.hubs == ["hub"] and stored.hub_edges.count() == 60 and stored.edges.where("src = 'hub'").count() == 0
+    got = _ranks(R.pagerank(verts, edges, R.STANDARD))
+    assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
+
+
+def test_only_the_last_step_stays_stored(spark):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    ranks = R.pagerank(*_tables(spark), R.STANDARD)
+    (database,) = {d.name for d in spark.catalog.listDatabases()} - before
+    assert [t.name for t in spark.catalog.listTables(database)] == ["step_10"] and ranks.count() == 6
+
+
+def test_no_pages(spark):
+    got = R.pagerank(*_tables(spark, {}), R.STANDARD, tolerance=1e-9)
+    assert got.columns[-1] == "steps" and got.count() == 0
+
+
+def test_ranks_by_step(spark, odd_dir):
+    rows = P.pagerank_by_step(spark, odd_dir)
+    sums = rows.groupBy("step").agg(F.sum("rank").alias("total"), F.count("*").alias("n")).collect()
+    assert {r.step for r in sums} == set(range(1, 11)) and len({r.n for r in sums}) == 1
+    assert all(math.isclose(r.total, 1.0, abs_tol=1e-9) for r in sums)
+    last = {r.page: r.rank for r in rows.where("step = 10").collect()}
+    for r in P.pagerank_standard(spark, odd_dir).collect():
+        assert math.isclose(r.rank, last[r.page], rel_tol=1e-12)
+
+
+def test_lossy_job_restarts_and_sets_comma_pages_aside(spark, odd_dir, scratch):
+    (whole, parts) = (f"{scratch}/whole", f"{scratch}/parts")
+    want = P.leaky_top100(spark, odd_dir, whole).orderBy("position").collect()
+    # a stop while the graph was first written leaves a part of it behind
+    spark.createDataFrame([("x",)], "page string").write.parquet(f"{parts}/adjacency")
+    P.leaky_top100(spark, odd_dir, parts, steps=4)
+    got = P.leaky_top100(spark, odd_dir, parts).orderBy("position").collect()
+    assert [r.page for r in got] == [r.page for r in want]
+    assert all(math.isclose(a.rank, b.rank, rel_tol=1e-12) for a, b in zip(got, want))
+    merged = {r.page: r.links for r in P.merged_duplicate_pages(spark, odd_dir).collect()}
+    comma = {p for p, links in merged.items() if any("," in name for name in [p, *links])}
+    assert {r.page for r in spark.read.parquet(f"{parts}/set_aside").collect()} == comma != set()
+    assert {r.value.split("->")[0] for r in spark.read.text(f"{parts}/graph").collect()} == merged.keys() - comma
+    assert [r.value for r in spark.read.text(f"{parts}/ranking").collect()] == [f"{r.value}" for r in spark.read.text(f"{whole}/ranking").collect()]
+
+
+def test_ranked_adjacency_round_trip(spark, odd_dir):
+    merged = {r.page: r.links for r in P.merged_duplicate_pages(spark, odd_dir).collect()}
+    rows = P.ranked_adjacency_round_trip(spark, odd_dir).collect()
+    assert sorted(r.page for r in rows) == sorted(merged)
+    for r in rows:
+        assert r.links == merged[r.page] and r.comma_in_name == ("," in r.page)
+        assert r.set_aside == any(mark in name for name in [r.page, *r.links] for mark in (",", "->", "\n", "\r"))
+        assert r.rank == (None if r.set_aside else 0.0)

@@ -2,6 +2,7 @@ import bz2
 import os
 
 from linnet.operators import climate as C
+from linnet.plans import climate, graph, text
 from linnet.sources.tables import read_corpus_text, read_dump_text, read_readings_text
 
 
@@ -31,3 +32,48 @@ def test_bzip2_dump_and_corpus_files(spark, scratch):
         fh.write("one two\n\nthree\n")
     corpus = read_corpus_text(spark, f"{scratch}/book.txt").orderBy("line_id").collect()
     assert [r.text for r in corpus] == ["one two", "", "three"] and corpus[0].file == "book.txt"
+
+
+def test_line_ids_follow_file_and_line_order(spark, scratch):
+    for name, n in (("a", 3), ("b", 4000), ("c", 50)):
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.writelines(f"{name} {i}\n" for i in range(n))
+    rows = read_corpus_text(spark, scratch).orderBy("line_id").collect()
+    assert [r.text for r in rows] == [f"{name} {i}" for name, n in (("a", 3), ("b", 4000), ("c", 50)) for i in range(n)]
+    assert len({r.line_id for r in rows}) == len(rows)
+
+
+def test_station_climate_from_yearly_files(spark, scratch):
+    os.makedirs(f"{scratch}/years/file=1991.csv")
+    with open(f"{scratch}/years/file=1991.csv/part-0", "w", newline="") as fh:
+        # made-up lines, among them a late one, short ones and invalid ones
+        fh.write('S1,19910101,TMAX,10\r\nS1,19900101,TMAX,40,,,G,0700,x\nS1,19910102,TMIN,"7,,,G\nS1,1991\n\nS2,19910103,TMIN,-5,,, ,\n')
+    raw = climate.store_csv_readings(spark, f"{scratch}/years", f"{scratch}/raw")
+    got = {tuple(r) for r in raw.collect()}
+    assert got == {
+        ("S1", "19910101", "TMAX", "10", None, None, None, None, "1991.csv"),
+        ("S1", "19900101", "TMAX", "40", None, None, "G", "0700", "1991.csv"),
+        ("S1", "19910102", "TMIN", '"7', None, None, "G", None, "1991.csv"),
+        ("S2", "19910103", "TMIN", "-5", None, None, " ", None, "1991.csv"),
+    }
+    assert sorted(r.line for r in spark.read.parquet(f"{scratch}/raw/short_lines").collect()) == ["", "S1,1991"]
+    rows = {r.station_id: r for r in climate.station_climate(spark, f"{scratch}/years", f"{scratch}/out").collect()}
+    assert (rows["S1"].mean_tmin, rows["S1"].mean_tmax) == (None, 25.0) and rows["S2"].mean_tmin == -5.0
+    assert [tuple(y) for y in rows["S1"].series] == [(1990, None, 40.0), (1991, None, 10.0)]
+    assert spark.read.text(f"{scratch}/out/means").count() == spark.read.text(f"{scratch}/out/series").count() == 2
+
+
+def test_text_files_give_the_results_of_the_tables(spark, odd_dir, scratch):
+    lines = spark.read.parquet(f"{odd_dir}/corpus_lines.parquet").select("file", "text")
+    lines.write.partitionBy("file").text(f"{scratch}/corpus")
+    by_file = text.file_word_counts(spark, f"{scratch}/corpus")
+    total = {r.word: r[1] for r in by_file.groupBy("word").sum("count").collect()}
+    assert total == {r.word: r["count"] for r in text.word_counts(spark, odd_dir).collect()}
+    dump = spark.read.parquet(f"{odd_dir}/dump_lines.parquet").select("chunk", "line")
+    dump.write.partitionBy("chunk").option("compression", "bzip2").text(f"{scratch}/dump")
+    rows = graph.rank_dump_files(spark, f"{scratch}/dump", f"{scratch}/out").collect()
+    want = {r.page: r.rank for r in graph.pagerank_standard(spark, odd_dir).collect()}
+    assert {r.page for r in rows} == want.keys() and all(abs(r.rank / want[r.page] - 1) < 1e-9 for r in rows)
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.rank for r in rows] == sorted((r.rank for r in rows), reverse=True)
+    assert spark.read.text(f"{scratch}/out/ranking").count() == len(rows)
