@@ -422,11 +422,10 @@ def load_graph_and_rank(spark: SparkSession, data_dir: str, graph_dir: str | Non
 # --- end-to-end ranking jobs of each recurrence --------------------------------------
 
 
-def _completed_rounds(spark: SparkSession, out: str) -> int:
-    """The last round whose state was fully written; 0 is the parsed graph, -1 nothing."""
-    rounds = table_if_present(spark, f"{out}/rounds", "round INT")
-    last = None if rounds is None else rounds.agg(F.max("round")).first()[0]
-    return -1 if last is None else last
+def _last_logged(spark: SparkSession, log: str) -> int | None:
+    """The last round in a log of finished work; None for a log that is missing or empty."""
+    rounds = table_if_present(spark, log, "round INT")
+    return None if rounds is None else rounds.agg(F.max("round")).first()[0]
 
 
 def leaky_top100(spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 10) -> DataFrame:
@@ -437,23 +436,23 @@ def leaky_top100(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     same ``out_dir`` after a stop, the job resumes from the last complete round."""
     out = out_dir or run_dir(spark, "leaky_top100")
 
-    def finished(step: int) -> None:
-        spark.createDataFrame([(step,)], "round INT").write.mode("append").parquet(f"{out}/rounds")
+    def finished(step: int, log: str) -> None:
+        spark.createDataFrame([(step,)], "round INT").write.mode("append").parquet(f"{out}/{log}")
 
-    done = _completed_rounds(spark, out)
-    if done < 0:
+    parsed = _last_logged(spark, f"{out}/parsed") is not None
+    done = _last_logged(spark, f"{out}/rounds") or 0
+    if not parsed:
         save_table(_adjacency(spark, data_dir), f"{out}/adjacency", mode="overwrite")
     adj = spark.read.parquet(f"{out}/adjacency")
     lists = G.merge_duplicate_pages(adj).select("page", "links")
     # bucketed as the ranks are, so the rounds do not move the lists again
     lists = R.RunTables(spark, "link-lists").save(lists, "page", "lists")
-    if done < 0:
+    if not parsed:
         comma = A.has_comma(F.col("page"), F.col("links"))
         lists.where(comma).select("page").write.mode("overwrite").parquet(f"{out}/set_aside")
         lines = lists.where(~comma).select(A.ranked_adjacency_line(F.col("page"), F.col("links"), F.lit(0.0)).alias("value"))
         lines.write.mode("overwrite").text(f"{out}/graph")
-        finished(0)
-        done = 0
+        finished(0, "parsed")
 
     def write_round(step: int, ranks: DataFrame, _stats: R.StepStats) -> None:
         state = ranks.select(F.col("key").alias("page"), "rank")
@@ -464,7 +463,7 @@ def leaky_top100(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         text.where(~A.has_comma(F.col("page"), F.col("links"))).select(
             A.ranked_adjacency_line(F.col("page"), F.col("links"), F.col("rank")).alias("value")
         ).write.mode("overwrite").text(f"{out}/state_text/round={step}")
-        finished(step)
+        finished(step, "rounds")
 
     verts, edges = G.graph_tables(adj)
     if done >= steps:
