@@ -120,7 +120,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the smallest doc_id."""
-    found = near_duplicates(docs, shingle_words, max_distance)
+    """``docs`` with one document of each group of near duplicates: the smallest doc_id.
+
+    Rows that share a doc_id are one document.  Rows without one cannot be told apart and stay.
+    """
+    named = docs.where("doc_id is not null")
+    found = near_duplicates(named, shingle_words, max_distance)
     first = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_doc_id")).distinct()
-    return docs.join(first, docs.doc_id == first._doc_id, "left_semi").dropDuplicates(["doc_id"])
+    kept = named.join(first, named.doc_id == first._doc_id, "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.where("doc_id is null"))
