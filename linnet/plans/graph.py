@@ -419,15 +419,47 @@ def load_graph_and_rank(spark: SparkSession, data_dir: str, graph_dir: str | Non
     return rank_stored_graph(spark, path)
 
 
-# --- end-to-end ranking jobs of each recurrence --------------------------------------
-
-
 def _last_logged(spark: SparkSession, log: str) -> int | None:
     """The last round in a log of finished work; None for a log that is missing or empty."""
     rounds = table_if_present(spark, log, "round INT")
     return None if rounds is None else rounds.agg(F.max("round")).first()[0]
 
 
+def _log(spark: SparkSession, log: str, step: int) -> None:
+    spark.createDataFrame([(step,)], "round INT").write.mode("append").parquet(log)
+
+
+def refresh_ranking(dump: DataFrame, store_dir: str, tolerance: float = 1e-8) -> DataFrame:
+    """Bring the ranking stored under ``store_dir`` up to date with newly arrived dump lines.
+
+    Only the new lines are parsed.  A revised page replaces its stored version, and the
+    standard recurrence goes on from the stored ranks until none changes by more than
+    ``tolerance`` of itself.  Each update is a new copy of graph and ranks, used once it is
+    complete; lines that were delivered before change nothing.
+    """
+    spark = dump.sparkSession
+    last = _last_logged(spark, f"{store_dir}/updates")
+    update = 0 if last is None else last + 1
+    adj, start = L.page_adjacency(L.parse_dump(dump)), None
+    if last is not None:
+        stored = spark.read.parquet(f"{store_dir}/graph/update={last}")
+        start = spark.read.parquet(f"{store_dir}/ranks/update={last}")
+        adj = stored.unionByName(adj)
+    adj = save_table(G.deduplicate_pages(adj, "last"), f"{store_dir}/graph/update={update}", mode="overwrite")
+    if start is not None:
+        if adj.join(stored.select("page", "line_id"), ["page", "line_id"], "left_anti").isEmpty():
+            return start
+        start = start.withColumnRenamed("page", "key")
+    verts, edges = G.graph_tables(adj)
+    ranks = _named(R.pagerank(verts, edges, R.STANDARD, start=start, tolerance=tolerance))
+    ranks = save_table(ranks, f"{store_dir}/ranks/update={update}", mode="overwrite")
+    _log(spark, f"{store_dir}/updates", update)
+    return ranks
+
+
+# --- end-to-end ranking jobs of each recurrence --------------------------------------
+
+
 def leaky_top100(spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 10) -> DataFrame:
     """The adjacency-file ranking job: parse, write ``page->links->0.0`` lines, run the
     lossy rounds writing each round's state, and report the top 100 as
@@ -436,9 +468,6 @@ def leaky_top100(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     same ``out_dir`` after a stop, the job resumes from the last complete round."""
     out = out_dir or run_dir(spark, "leaky_top100")
 
-    def finished(step: int, log: str) -> None:
-        spark.createDataFrame([(step,)], "round INT").write.mode("append").parquet(f"{out}/{log}")
-
     parsed = _last_logged(spark, f"{out}/parsed") is not None
     done = _last_logged(spark, f"{out}/rounds") or 0
     if not parsed:
@@ -452,7 +481,7 @@ def leaky_top100(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         lists.where(comma).select("page").write.mode("overwrite").parquet(f"{out}/set_aside")
         lines = lists.where(~comma).select(A.ranked_adjacency_line(F.col("page"), F.col("links"), F.lit(0.0)).alias("value"))
         lines.write.mode("overwrite").text(f"{out}/graph")
-        finished(0, "parsed")
+        _log(spark, f"{out}/parsed", 0)
 
     def write_round(step: int, ranks: DataFrame, _stats: R.StepStats) -> None:
         state = ranks.select(F.col("key").alias("page"), "rank")
@@ -463,7 +492,7 @@ def leaky_top100(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         text.where(~A.has_comma(F.col("page"), F.col("links"))).select(
             A.ranked_adjacency_line(F.col("page"), F.col("links"), F.col("rank")).alias("value")
         ).write.mode("overwrite").text(f"{out}/state_text/round={step}")
-        finished(step, "rounds")
+        _log(spark, f"{out}/rounds", step)
 
     verts, edges = G.graph_tables(adj)
     if done >= steps:

@@ -1,21 +1,24 @@
-"""Streaming jobs: word counts and station means kept current as input files arrive."""
+"""Streaming jobs: word counts, station means and link counts kept current as input arrives."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linnet.operators import climate as C
+from linnet.operators import links as L
 from linnet.operators import text as T
 from linnet.session import run_dir
 from linnet.sources.tables import read_stream_table
-from linnet.streaming.keyed_totals import run_to_completion
+from linnet.streaming.keyed_totals import latest, run_to_completion, summed
+from linnet.streaming.page_versions import link_count_changes
 
 
 def word_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Token counts over ``corpus_lines`` files read as a stream; restartable from ``out_dir``."""
     out = out_dir or run_dir(spark, "word_counts_stream")
     lines = read_stream_table(spark, data_dir, "corpus_lines").select("text")
-    return run_to_completion(T.word_count(lines), ["word"], out).select("word", "count")
+    return run_to_completion(T.word_count(lines), latest("word"), out).select("word", "count")
 
 
 def station_means_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,5 +27,17 @@ def station_means_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or run_dir(spark, "station_means_stream")
     raw = read_stream_table(spark, data_dir, "readings")
     partials = C.partial_sums(C.select_elements(C.read_observations(raw)), ["station_id"])
-    totals = run_to_completion(partials, ["station_id"], out)
+    totals = run_to_completion(partials, latest("station_id"), out)
     return C.with_means(totals).select("station_id", "mean_tmin", "mean_tmax")
+
+
+def inbound_links_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How often each page is linked to, over ``dump_lines`` read as a stream.
+
+    Only a page's last version in dump order counts: when a revision arrives, the links of the
+    version it replaces are taken back.  Restartable from ``out_dir``.
+    """
+    out = out_dir or run_dir(spark, "inbound_links_stream")
+    pages = L.body_hrefs(read_stream_table(spark, data_dir, "dump_lines")).where("ok")
+    adj = pages.select("line_id", "page", L.hrefs_to_links(F.col("hrefs")).alias("links"))
+    return run_to_completion(link_count_changes(adj), summed("page"), out).where("in_links > 0")

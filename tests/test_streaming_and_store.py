@@ -3,7 +3,7 @@ import shutil
 
 import pyarrow.parquet as pq
 
-from linnet.plans import climate, station_store, text
+from linnet.plans import climate, graph, station_store, text
 from linnet.streaming import jobs
 
 
@@ -57,3 +57,42 @@ def test_store_merges_each_file_once(spark, small_dir, scratch):
             merged[k].tmin_sum, merged[k].tmin_count, merged[k].tmax_sum, merged[k].tmax_count)
     files = spark.read.parquet(f"{small_dir}/readings.parquet").select("source_file").distinct().count()
     assert spark.read.parquet(f"{store}/log").count() == files
+
+
+def _page(name, *links):
+    """A made-up dump line."""
+    anchors = "".join(f'<a href="../articles/{t}.html">x</a>' for t in links)
+    return f'{name}:<html><body><div id="bodyContent">{anchors}</div></body></html>'
+
+
+def _link_counts(rows):
+    pages = {}
+    for row in rows:
+        for target in row.links:
+            pages.setdefault(target, []).append(row.page)
+    return {t: (len(p), len(set(p))) for t, p in pages.items()}
+
+
+def test_link_counts_follow_revisions_in_any_order(spark, small_dir, scratch):
+    want = _link_counts(graph.deduplicated_pages_last(spark, small_dir).collect())
+    parts = _split(small_dir, "dump_lines", f"{scratch}/parts", 3)
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    for i in (2, 0, 1):  # the last lines arrive first
+        shutil.copy(parts[i], f"{inbox}/dump_lines-{i}.parquet")
+        got = jobs.inbound_links_stream(spark, inbox, out_dir=f"{scratch}/links")
+    assert {r.page: (r.in_links, r.linking_pages) for r in got.collect()} == want
+    again = jobs.inbound_links_stream(spark, inbox, out_dir=f"{scratch}/links")
+    assert {r.page: (r.in_links, r.linking_pages) for r in again.collect()} == want
+
+
+def test_stored_ranking_follows_revisions(spark, scratch):
+    lines = [(1, "c", _page("A", "B")), (2, "c", _page("B", "A")), (3, "c", _page("A", "C")), (4, "c", "A:<html><p></html>")]
+    schema = "line_id long, chunk string, line string"
+    store = f"{scratch}/ranking"
+    graph.refresh_ranking(spark.createDataFrame(lines[:2], schema), store)
+    want = {"A": 0.341171046565, "B": 0.184416781927, "C": 0.474412171508}
+    for _ in range(2):  # a repeated delivery changes nothing
+        got = {r.page: r["rank"] for r in graph.refresh_ranking(spark.createDataFrame(lines[2:], schema), store).collect()}
+        assert got.keys() == want.keys() and all(abs(got[p] / want[p] - 1) < 1e-6 for p in want)
+    assert spark.read.parquet(f"{store}/updates").count() == 2
