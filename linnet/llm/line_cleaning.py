@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from linnet.llm.common import SPACE_PATTERN, words
 
 SYMBOLS = "#*$%&|<>"
-#: Phrases of site furniture; a line holding one is dropped.
+#: Phrases of site furniture; a line is dropped if a fifth of its words or more are in such phrases.
 BOILERPLATE = (
     "javascript", "terms of use", "terms of service", "privacy policy", "cookie policy", "use of cookies",
     "all rights reserved", "lorem ipsum", "click here", "sign in", "log in", "skip to content",
 )
+BOILERPLATE_PATTERN = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
 #: Words per window when looking for repeated passages within a text.
 WINDOW = 8
 
@@ -35,11 +36,12 @@ def line_failure(line: Column) -> Column:
     n = F.size(words(line))
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
     marks = F.regexp_count(line, F.lit(r"[!?.,;:]{2,}"))
+    phrases = F.regexp_extract_all(F.lower(line), F.lit(BOILERPLATE_PATTERN), F.lit(0))
     return (
         F.when(symbols * 10 > n, "symbols")
         .when((marks >= 3) & (marks * 5 > n), "punctuation")
         .when((n <= 3) & ~line.rlike(r"[\p{L}\p{N}][^\p{L}\p{N}]*[.!?:;][\"')\]]*[\x20\x09-\x0D]*$"), "navigation")
-        .when(F.lower(line).rlike("|".join(BOILERPLATE)), "boilerplate")
+        .when((F.size(phrases) > 0) & (F.size(words(F.array_join(phrases, " "))) * 5 >= n), "boilerplate")
     )
 
 
