@@ -24,16 +24,32 @@ TEMPLATES = {
     "MIT": "Released under the MIT License",
     "MIT (text)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
     "and associated documentation files, to deal in the Software without restriction",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0 (program)": "This program is free software: you can redistribute it and/or modify it under the terms of "
-    "the GNU General Public License as published by the Free Software Foundation",
+    "ISC": "Released under the ISC License",
+    "ISC (text)": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+    "is hereby granted",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "BSD (name)": "Released under the BSD License",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
     "that the following conditions are met",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
+    "CC0-1.0": "Licensed under CC0 1.0",
     "All rights reserved": "All rights reserved",
 }
 
+for _kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+    TEMPLATES[f"CC-{_kind}-4.0"] = f"Licensed under CC {_kind} 4.0"
+for _name, _title, _version in (
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+):
+    TEMPLATES[_name] = f"This work is licensed under the GNU {_title} Public License, version {_version}"
+    TEMPLATES[f"{_name} (program)"] = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of "
+        f"the GNU {_title} Public License as published by the Free Software Foundation, either version {_version} of the License"
+    )
+
+#: Words that tell licenses apart, besides the numbers of versions.
+NAMES = frozenset(b"apache mit bsd isc gnu lesser library affero mozilla cc cc0 nc sa nd".split())
+
 #: Case and ASCII punctuation play no part in a comparison.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -79,19 +95,29 @@ def patience(a: list, b: list, a_start: int = 0, b_start: int = 0) -> list[tuple
     return found + ends
 
 
+def marks(words: list[bytes], versioned: bool) -> list[bytes]:
+    """The words that say which license is meant."""
+    return [w for w in words if w in NAMES or (versioned and w.isdigit())]
+
+
 def notices(text: list[bytes], hits: list[int], template: list[bytes], coverage: float) -> list[tuple[int, int, float]]:
-    """Start, end and coverage of each part of ``text`` that covers enough of ``template``.
+    """Start, end and coverage of each part of ``text`` that covers enough of ``template``
+    and names the same license, variant and version.
 
     ``hits`` are places where two words in a row occur in the template.
     """
     found, n, free = [], len(template), 0
+    versioned = any(w.isdigit() for w in template)
+    wanted = marks(template, versioned)
     parts = np.split(hits, np.flatnonzero(np.diff(hits) > n) + 1)
     for part in parts:
         start, end = max(free, int(part[0]) - n), int(part[-1]) + n
         while start < min(end, len(text)):
             stop = min(end, len(text), start + 3 * n)
             pairs = patience(text[start:stop], template, start)
-            if not pairs or len(pairs) < coverage * n or pairs[-1][0] - pairs[0][0] >= 2 * n:
+            if not pairs or len(pairs) < coverage * n or pairs[-1][0] - pairs[0][0] >= 2 * n or (
+                marks(text[pairs[0][0] : pairs[-1][0] + 1], versioned) != wanted
+            ):
                 start += n
                 continue
             free = start = pairs[-1][0] + 1
