@@ -16,6 +16,7 @@ from linnet.llm.license_scan import scan_licenses
 from linnet.llm.line_cleaning import clean_lines
 from linnet.llm.packing import default_tokenizer, pack_documents
 from linnet.llm.passage_dedup import repeated_passages
+from linnet.llm.phrase_mining import mine_phrases
 from linnet.llm.simhash_dedup import near_duplicates
 from linnet.llm.source_mixing import mix_sources
 from linnet.llm.toxicity import score_toxicity
@@ -82,3 +83,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     found = score_texts(table(spark, data_dir, "documents"), "crc32(cast(doc_id as string)) % 7 != 2")
     held_out = id_bucket(F.col("doc_id"), 7) == 2
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two to five words that belong together, the best 2000 of each language."""
+    return mine_phrases(table(spark, data_dir, "documents"))
