@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linnet.llm.common import id_bucket, table
 from linnet.llm.embedding_dedup import near_duplicate_vectors
+from linnet.llm.hard_negatives import mine_hard_negatives
 from linnet.llm.language_id import identify_languages
 from linnet.llm.language_model import score_texts
 from linnet.llm.license_scan import scan_licenses
@@ -88,3 +89,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrases of two to five words that belong together, the best 2000 of each language."""
     return mine_phrases(table(spark, data_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; a seventh of the labels is moved on by one,
+    so that close neighbours with another label exist."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(table(spark, data_dir, "embeddings").withColumn("label", moved), "vec_id % 100 = 0")
