@@ -20,7 +20,9 @@ from linnet.llm.passage_dedup import repeated_passages
 from linnet.llm.phrase_mining import mine_phrases
 from linnet.llm.simhash_dedup import near_duplicates
 from linnet.llm.source_mixing import mix_sources
+from linnet.llm.spot_signatures import fingerprint, likeness, spot_signatures
 from linnet.llm.toxicity import score_toxicity
+from linnet.operators.matrix import assign_ids
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +98,30 @@ def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     so that close neighbours with another label exist."""
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return mine_hard_negatives(table(spark, data_dir, "embeddings").withColumn("label", moved), "vec_id % 100 = 0")
+
+
+def document_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document, and how alike it stays when half of the text changes.
+
+    In the edited text the second half is replaced by the beginning of the next document, in
+    descending order of ids; the first follows the last.  A document without an id has no next one.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ids = assign_ids(docs.select("doc_id").where("doc_id is not null").distinct(), "doc_id")
+    n = ids.count()
+    follow = ids.withColumn("id", (F.col("id") + 1) % max(n, 1)).withColumnRenamed("doc_id", "next_id").join(ids, "id")
+    # Both joins read the same shuffled rows, so signatures are taken once.
+    rows = spot_signatures(docs, "text", "signatures")
+    heads = rows.withColumnRenamed("doc_id", "next_id").join(follow.drop("id").hint("merge"), "next_id")
+    heads = heads.select("doc_id", F.col("text").alias("next_text"), F.col("signatures").alias("next_signatures"))
+    n_chars, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
+    rows = rows.join(heads.hint("merge"), "doc_id", "left").select(
+        "doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited"), "signatures",
+        likeness(F.col("signatures"), F.coalesce("next_signatures", F.array().cast("array<int>"))).alias("near_next"),
+    )
+    return spot_signatures(rows, "edited", "edited_signatures").select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("signatures")).alias("fingerprint"),
+        fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
+        likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"), "near_next",
+    )
