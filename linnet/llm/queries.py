@@ -107,18 +107,23 @@ def document_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     descending order of ids; the first follows the last.  A document without an id has no next one.
     """
     docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = assign_ids(docs.select("doc_id").where("doc_id is not null").distinct(), "doc_id")
-    n = ids.count()
-    follow = ids.withColumn("id", (F.col("id") + 1) % max(n, 1)).withColumnRenamed("doc_id", "next_id").join(ids, "id")
-    # Both joins read the same shuffled rows, so signatures are taken once.
-    rows = spot_signatures(docs, "text", "signatures")
-    heads = rows.withColumnRenamed("doc_id", "next_id").join(follow.drop("id").hint("merge"), "next_id")
-    heads = heads.select("doc_id", F.col("text").alias("next_text"), F.col("signatures").alias("next_signatures"))
     n_chars, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
-    rows = rows.join(heads.hint("merge"), "doc_id", "left").select(
-        "doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited"), "signatures",
-        likeness(F.col("signatures"), F.coalesce("next_signatures", F.array().cast("array<int>"))).alias("near_next"),
+    named = docs.where("doc_id is not null")
+    ids = assign_ids(named.select("doc_id").distinct(), "doc_id")
+    n = ids.count()
+    following = ids.select(F.col("doc_id").alias("next_id"), ((F.col("id") + 1) % max(n, 1)).alias("id"))
+    following = named.select("doc_id", half.alias("half")).join(ids, "doc_id").join(following, "id")
+    following = following.select(F.col("doc_id").alias("for_id"), "next_id", "half")
+    # Both joins take the same columns of the same rows, so these are signed and shuffled once.
+    signed = spot_signatures(docs, "text", "signatures")
+    heads = signed.join(following.hint("merge"), F.col("doc_id") == F.col("next_id")).select(
+        "for_id", F.substring("text", F.lit(1), F.col("half")).alias("head"), F.col("signatures").alias("next_signatures")
+    )
+    nameless = signed.where("doc_id is null").select("*", F.lit("").alias("head"), F.array().cast("array<int>").alias("next_signatures"))
+    rows = signed.join(heads.hint("merge"), F.col("doc_id") == F.col("for_id")).drop("for_id").unionByName(nameless)
+    rows = rows.select(
+        "doc_id", n_chars.cast("long").alias("n_chars"), "signatures", likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
+        F.concat(F.substring("text", F.lit(1), n_chars - half), "head").alias("edited"),
     )
     return spot_signatures(rows, "edited", "edited_signatures").select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("signatures")).alias("fingerprint"),
