@@ -22,8 +22,9 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linnet.llm.common import mixed, steps, stored, text_bytes
@@ -122,9 +123,10 @@ def scan(packed: DataFrame, marks, with_words: bool) -> DataFrame:
     """Occurrences of active phrases in each packet: ``key`` and ``n``."""
 
     def count(batches):
+        known = received(marks)
         for batch in batches:
             for row in batch.to_pylist():
-                for size, places, keys, parts, _ in known_phrases(row, marks.value):
+                for size, places, keys, parts, _ in known_phrases(row, known):
                     if size > 1:
                         keys, n = np.unique(keys[(parts & RECENT) > 0], return_counts=True)
                     elif with_words:
@@ -136,6 +138,15 @@ def scan(packed: DataFrame, marks, with_words: bool) -> DataFrame:
     return packed.select("lang", "words", "tokens").mapInArrow(count, "key long, n long")
 
 
+def sent_marks(spark: SparkSession, marks: np.ndarray):
+    """Marks for all tasks; most are zero, so they are sent compressed."""
+    return spark.sparkContext.broadcast(zstandard.ZstdCompressor(3).compress(marks.tobytes()))
+
+
+def received(sent) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(sent.value), np.uint8)
+
+
 def marks_after(step: int, frequent: list[DataFrame], longest: int = LONGEST - 1) -> np.ndarray:
     """Marks of phrases up to ``longest`` words for the next scan: ``RECENT`` for those that
     reached the threshold within the last cycle, ``OLD`` for earlier ones.  At most one row for
@@ -152,13 +163,12 @@ def marks_after(step: int, frequent: list[DataFrame], longest: int = LONGEST - 1
 
 def count_phrases(packed: DataFrame, min_count: int) -> DataFrame:
     """``key`` and total ``n`` of every word and phrase that occurs ``min_count`` times or more."""
-    context = packed.sparkSession.sparkContext
     counts, frequent, step, marks = [], [], 0, marks_after(0, [])
     while step < SHARDS or (marks & RECENT).any():
-        sent = context.broadcast(marks)
+        sent = sent_marks(packed.sparkSession, marks)
         shard = packed.where(F.col("shard") == step % SHARDS)
         counts.append(stored(scan(shard, sent, step < SHARDS), "phrase-counts"))
-        sent.unpersist()
+        sent.destroy()
         cycle = reduce(DataFrame.union, counts[-SHARDS:]).groupBy("key").agg(F.sum("n").alias("n"))
         frequent.append(stored(cycle.where(F.col("n") >= min_count), "frequent-phrases"))
         step += 1
@@ -171,10 +181,11 @@ def spell_out(packed: DataFrame, marks) -> DataFrame:
     the cut, with the keys of both parts."""
 
     def spell(batches):
+        known = received(marks)
         for batch in batches:
             for row in batch.to_pylist():
                 words = row["words"]
-                for size, places, keys, _, found in known_phrases(row, marks.value):
+                for size, places, keys, _, found in known_phrases(row, known):
                     if size == 1:
                         tokens, own = places, keys
                         continue
@@ -225,7 +236,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 100, most: int = 2000) -> Dat
     packed = spark.read.schema(made.schema).parquet(path)
     totals = count_phrases(packed, min_count)
 
-    marks = spark.sparkContext.broadcast(marks_after(1, [totals], LONGEST))
+    marks = sent_marks(spark, marks_after(1, [totals], LONGEST))
     cuts = spell_out(packed, marks).dropDuplicates(["key", "cut"])
     occurs = lambda name, key: totals.select(F.col("key").alias(key), F.col("n").alias(name))
     cuts = stored(cuts.join(occurs("a", "key"), "key").join(occurs("l", "left"), "left").join(occurs("r", "right"), "right"), "phrase-cuts")
