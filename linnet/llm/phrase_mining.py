@@ -32,7 +32,7 @@ from linnet.llm.language_model import squeeze, unsqueeze
 from linnet.session import run_dir
 
 LONGEST = 5
-SHARDS = 3
+SHARDS = 2
 #: Words in a packet of text, about; a task holds a few packets.
 PACKET_TOKENS = 1_500_000
 #: Marks in the table sent to all tasks, one byte each, by the first bits of a phrase's hash.
@@ -147,33 +147,35 @@ def received(sent) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(sent.value), np.uint8)
 
 
-def marks_after(step: int, frequent: list[DataFrame], longest: int = LONGEST - 1) -> np.ndarray:
-    """Marks of phrases up to ``longest`` words for the next scan: ``RECENT`` for those that
-    reached the threshold within the last cycle, ``OLD`` for earlier ones.  At most one row for
-    each slot reaches the driver."""
+def marks_of(reached: DataFrame, step: int, longest: int = LONGEST - 1) -> np.ndarray:
+    """Marks of phrases up to ``longest`` words for the scan after ``step``: ``RECENT`` for those
+    that reached the threshold within the last cycle, ``OLD`` for earlier ones.  At most one row
+    for each slot reaches the driver."""
     marks = np.zeros(1 << SLOT_BITS, np.uint8)
-    if frequent:
-        reached = reduce(DataFrame.union, [f.select("key", F.lit(i).alias("step")) for i, f in enumerate(frequent, 1)])
-        reached = reached.where(F.col("key").bitwiseAND(F.lit(7)) <= longest).groupBy("key").agg(F.min("step").alias("step"))
-        mark = F.when(F.col("step") > step - SHARDS, RECENT).otherwise(OLD).cast("byte")
-        slots = reached.groupBy(F.shiftrightunsigned("key", 64 - SLOT_BITS).alias("slot")).agg(F.bit_or(mark).alias("mark")).toArrow()
-        marks[slots.column("slot").to_numpy()] = slots.column("mark").to_numpy()
+    reached = reached.where(F.col("key").bitwiseAND(F.lit(7)) <= longest)
+    mark = F.when(F.col("since") > step - SHARDS, RECENT).otherwise(OLD).cast("byte")
+    slots = reached.groupBy(F.shiftrightunsigned("key", 64 - SLOT_BITS).alias("slot")).agg(F.bit_or(mark).alias("mark")).toArrow()
+    marks[slots.column("slot").to_numpy()] = slots.column("mark").to_numpy()
     return marks
 
 
 def count_phrases(packed: DataFrame, min_count: int) -> DataFrame:
-    """``key`` and total ``n`` of every word and phrase that occurs ``min_count`` times or more."""
-    counts, frequent, step, marks = [], [], 0, marks_after(0, [])
+    """Every word and phrase that occurs ``min_count`` times or more: ``key``, total ``n``, and
+    ``since``, the scan in which it reached that count."""
+    counts, reached, step, marks = [], None, 0, np.zeros(1 << SLOT_BITS, np.uint8)
     while step < SHARDS or (marks & RECENT).any():
         sent = sent_marks(packed.sparkSession, marks)
         shard = packed.where(F.col("shard") == step % SHARDS)
         counts.append(stored(scan(shard, sent, step < SHARDS), "phrase-counts"))
         sent.destroy()
-        cycle = reduce(DataFrame.union, counts[-SHARDS:]).groupBy("key").agg(F.sum("n").alias("n"))
-        frequent.append(stored(cycle.where(F.col("n") >= min_count), "frequent-phrases"))
         step += 1
-        marks = marks_after(step, frequent)
-    return stored(reduce(DataFrame.union, frequent).groupBy("key").agg(F.max("n").alias("n")), "phrase-totals")
+        rows = reduce(DataFrame.union, counts[-SHARDS:]).select("key", F.col("n").alias("now"), F.lit(0).alias("n"), F.lit(step).alias("since"))
+        if reached is not None:
+            rows = rows.union(reached.select("key", F.lit(0), "n", "since"))
+        rows = rows.groupBy("key").agg(F.greatest(F.sum("now"), F.max("n")).alias("n"), F.min("since").alias("since"))
+        reached = stored(rows.where(F.col("n") >= min_count), "reached-phrases")
+        marks = marks_of(reached, step)
+    return reached
 
 
 def spell_out(packed: DataFrame, marks) -> DataFrame:
@@ -236,7 +238,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 100, most: int = 2000) -> Dat
     packed = spark.read.schema(made.schema).parquet(path)
     totals = count_phrases(packed, min_count)
 
-    marks = sent_marks(spark, marks_after(1, [totals], LONGEST))
+    marks = sent_marks(spark, marks_of(totals, 0, LONGEST))
     cuts = spell_out(packed, marks).dropDuplicates(["key", "cut"])
     occurs = lambda name, key: totals.select(F.col("key").alias(key), F.col("n").alias(name))
     cuts = stored(cuts.join(occurs("a", "key"), "key").join(occurs("l", "left"), "left").join(occurs("r", "right"), "right"), "phrase-cuts")
