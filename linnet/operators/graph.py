@@ -47,6 +47,19 @@ def deduplicate_pages(adj: DataFrame, keep: str = "first") -> DataFrame:
     return best.select("page", F.col("_row.line_id").alias("line_id"), F.col("_row.links").alias("links"))
 
 
+def revision_changes(adj: DataFrame) -> DataFrame:
+    """Links that a page's last version has more or less often than its first one.
+
+    Pages with one version are left out before any link is looked at; the links of the others
+    are counted as rows, so repeated links count exactly and no list is gathered.
+    """
+    versions = adj.groupBy("page").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last")).where("first < last")
+    links = adj.join(versions, "page").where("line_id in (first, last)")
+    links = links.select("page", (F.col("line_id") == F.col("first")).alias("old"), F.explode("links").alias("target"))
+    counts = links.groupBy("page", "target").agg(F.count_if("old").alias("old_count"), F.count_if(~F.col("old")).alias("new_count"))
+    return counts.where("old_count != new_count")
+
+
 def link_targets(adj: DataFrame) -> DataFrame:
     """Distinct linked-to names, whether or not they have a page."""
     return adj.select(F.explode("links").alias("page")).distinct()

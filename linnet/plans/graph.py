@@ -97,6 +97,11 @@ def deduplicated_pages_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.deduplicate_pages(_adjacency(spark, data_dir), "last")
 
 
+def page_revision_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Links added to or removed from each page between its first and last version in the dump."""
+    return G.revision_changes(_saved_adjacency(spark, data_dir, out_dir or run_dir(spark, "page_revisions")))
+
+
 def link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct linked-to page names."""
     return G.link_targets(_adjacency(spark, data_dir))

@@ -10,6 +10,8 @@ from linnet.operators import links as L
 from linnet.operators import text as T
 from linnet.session import run_dir
 from linnet.sources.tables import read_stream_table
+from linnet.sources.text_files import save_table
+from linnet.streaming.closing_days import close_days
 from linnet.streaming.keyed_totals import latest, run_to_completion, summed
 from linnet.streaming.page_versions import link_count_changes
 
@@ -31,6 +33,32 @@ def station_means_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return C.with_means(totals).select("station_id", "mean_tmin", "mean_tmax")
 
 
+def closed_daily_means_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily means of all stations over ``readings`` files read as a stream.
+
+    Late rows count for a year, then the day is closed; later ones are set aside under
+    ``out_dir``, from which the job can be restarted.
+    """
+    return close_days(read_stream_table(spark, data_dir, "readings"), out_dir or run_dir(spark, "closed_daily_means_stream"))
+
+
+def daily_range_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lowest and highest temperature of each station and day, from a stream of minima and one
+    of maxima.
+
+    Each stream keeps its own state, so neither waits for the other and their rows may arrive any
+    time apart.  Days that both have are written as the result; restartable from ``out_dir``.
+    """
+    out, day = out_dir or run_dir(spark, "daily_range_stream"), ["station_id", "obs_date"]
+
+    def extremes(element: str, name: str, pick) -> DataFrame:
+        obs = C.read_observations(read_stream_table(spark, data_dir, "readings")).where(F.col("element") == element)
+        return run_to_completion(obs.groupBy(*day).agg(pick("value").alias(name)), latest(*day), f"{out}/{name}").select(*day, name)
+
+    both = extremes("TMIN", "tmin", F.min).join(extremes("TMAX", "tmax", F.max), day)
+    return save_table(both.withColumn("temp_range", F.col("tmax").cast("long") - F.col("tmin")), f"{out}/result", mode="overwrite")
+
+
 def inbound_links_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How often each page is linked to, over ``dump_lines`` read as a stream.
 

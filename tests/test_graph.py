@@ -1,4 +1,7 @@
+from collections import Counter
+
 from linnet.operators import graph as G
+from linnet.plans import graph as P
 
 
 def _adj(spark):
@@ -37,3 +40,15 @@ def test_graph_tables_weights_sum_to_one_per_source(spark):
 def test_edges_keep_positions(spark):
     rows = {(r.line_id, r.pos): (r.src, r.dst, r.out_degree) for r in G.explode_edges(_adj(spark)).collect()}
     assert rows[(1, 1)] == ("A", "B", 3) and (4, 0) not in rows
+
+
+def test_revision_changes_count_repeated_links(spark, small_dir, odd_dir, scratch):
+    adj = spark.createDataFrame(
+        [(1, "A", ["B", "B", "B", "C"]), (2, "B", ["A"]), (5, "A", ["X"]), (9, "A", ["C", "B", "A", "A"]), (3, "C", ["A"]), (4, "C", ["A"]), (7, "D", []), (8, "D", ["D"])],
+        "line_id long, page string, links array<string>",
+    )
+    assert sorted(map(tuple, G.revision_changes(adj).collect())) == [("A", "A", 0, 2), ("A", "B", 3, 1), ("D", "D", 0, 1)]
+    for folder in (small_dir, odd_dir):
+        first, last = ({r.page: Counter(r.links) for r in job(spark, folder).collect()} for job in (P.deduplicated_pages_first, P.deduplicated_pages_last))
+        want = {(p, t, first[p][t], last[p][t]) for p in first for t in first[p] | last[p] if first[p][t] != last[p][t]}
+        assert {tuple(r) for r in P.page_revision_changes(spark, folder, out_dir=f"{scratch}/{folder[-3:]}").collect()} == want

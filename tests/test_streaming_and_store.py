@@ -96,3 +96,30 @@ def test_stored_ranking_follows_revisions(spark, scratch):
         got = {r.page: r["rank"] for r in graph.refresh_ranking(spark.createDataFrame(lines[2:], schema), store).collect()}
         assert got.keys() == want.keys() and all(abs(got[p] / want[p] - 1) < 1e-6 for p in want)
     assert spark.read.parquet(f"{store}/updates").count() == 2
+
+
+def _rows(df):
+    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.fillna(-1e9).collect())
+
+
+def test_days_close_once_while_files_arrive(spark, small_dir, scratch):
+    parts = _split(small_dir, "readings", f"{scratch}/parts", 3)  # rows are in file order; parts cut through files
+    os.makedirs(f"{scratch}/inbox")
+    out = f"{scratch}/days"
+    for i, part in enumerate(parts):
+        shutil.copy(part, f"{scratch}/inbox/readings-{i}.parquet")
+        got = jobs.closed_daily_means_stream(spark, f"{scratch}/inbox", out_dir=out)
+    whole = jobs.closed_daily_means_stream(spark, small_dir, out_dir=f"{scratch}/whole")
+    assert _rows(got) == _rows(whole)
+    closed, late = spark.read.parquet(f"{out}/closed"), spark.read.parquet(f"{out}/late")
+    assert 0 < closed.count() == closed.select("obs_date").distinct().count() < whole.count()
+    assert late.count() == spark.read.parquet(f"{scratch}/whole/late").count() > 0 and "source_file" in late.columns
+
+
+def test_daily_range_follows_both_streams(spark, small_dir, scratch):
+    parts = _split(small_dir, "readings", f"{scratch}/parts", 2)
+    os.makedirs(f"{scratch}/inbox")
+    for i in (1, 0):  # the later half arrives first
+        shutil.copy(parts[i], f"{scratch}/inbox/readings-{i}.parquet")
+        got = jobs.daily_range_stream(spark, f"{scratch}/inbox", out_dir=f"{scratch}/range")
+    assert _rows(got) == _rows(jobs.daily_range_stream(spark, small_dir, out_dir=f"{scratch}/whole"))
