@@ -95,10 +95,16 @@ class RunTables:
         self.spark, self.database = spark, "linnet_" + path.rsplit("/", 1)[-1].replace("-", "_")
         spark.sql(f"CREATE DATABASE {self.database} LOCATION '{path}'")
 
-    def save(self, df: DataFrame, column: str, name: str) -> DataFrame:
-        """Write ``df`` bucketed on ``column``, one bucket per shuffle partition, and read it back."""
+    def save(self, df: DataFrame, column: str, name: str, keep_at: str | None = None) -> DataFrame:
+        """Write ``df`` bucketed on ``column``, one bucket per shuffle partition, and read it back.
+
+        Files at ``keep_at`` stay when the table is dropped.
+        """
         table = f"{self.database}.{name}"
-        df.write.format("parquet").bucketBy(_partitions(df), column).saveAsTable(table)
+        writer = df.write.format("parquet").bucketBy(_partitions(df), column)
+        if keep_at is not None:
+            writer = writer.option("path", keep_at)
+        writer.saveAsTable(table)
         return self.spark.table(table)
 
     def drop(self, *names: str) -> None:
@@ -233,6 +239,7 @@ def pagerank(
     tolerance: float | None = None,
     max_steps: int = 1000,
     first_step: int = 1,
+    vectors_dir: str | None = None,
 ) -> DataFrame:
     """Run the profile's recurrence and return the final ``(key, is_page, is_dangling, rank)``.
 
@@ -243,7 +250,8 @@ def pagerank(
     With ``tolerance``, steps continue until no rank changes by more than that
     fraction of itself (at most ``max_steps``; exceeding it raises).  ``first_step``
     numbers the first step run, so a job resumed after step k passes k + 1 and runs
-    the remaining steps with the right per-step settings.
+    the remaining steps with the right per-step settings.  With ``vectors_dir``, each
+    step's ranks stay there as ``step=1``, ``step=2`` and so on.
 
     Each step is one Spark job: the step's ranks are written as a bucketed table and
     the total and dangling rank (and the largest change) are observed in that same job.
@@ -290,7 +298,7 @@ def pagerank(
             change = F.abs(F.col("rank") - F.coalesce("previous", F.lit(0.0))) / F.greatest(F.abs("rank"), F.lit(1e-300))
             metrics.append(F.coalesce(F.max(change), F.lit(0.0)).alias("change"))
         new_ranks = pagerank_step(graph, ranks, profile.damping, n, d_mass, profile.drop_unreached, tolerance is not None)
-        new_ranks = tables.save(new_ranks.observe(measured, *metrics), "key", f"step_{step}")
+        new_ranks = tables.save(new_ranks.observe(measured, *metrics), "key", f"step_{step}", vectors_dir and f"{vectors_dir}/step={step}")
         if tolerance is not None:
             new_ranks = new_ranks.drop("previous")
         m = measured.get

@@ -244,8 +244,11 @@ def rank_dump_files(spark: SparkSession, dump_dir: str, out_dir: str | None = No
 
 def _matrix_graph(adj: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Encode the graph once: ``ids (page, id)``, ``vertices (key=id, is_page, is_dangling, out_degree)``
-    and ``matrix (row, col, weight)``, all built from edge rows (no list is gathered)."""
-    verts, edges = G.graph_tables(adj)
+    and ``matrix (row, col, weight)``, all built from edge rows (no list is gathered).
+
+    Vertices and edges are stored first, since each of the three reads them."""
+    out = run_dir(adj.sparkSession, "graph_tables")
+    verts, edges = (save_table(t, f"{out}/{name}") for name, t in zip(("vertices", "edges"), G.graph_tables(adj)))
     ids = M.assign_ids(verts.select(F.col("key").alias("page")))
     by_name = ids.select(F.col("page").alias("key"), F.col("id"))
     vertices = verts.join(by_name, "key").select(F.col("id").alias("key"), "is_page", "is_dangling", "out_degree")
@@ -534,12 +537,8 @@ def low_damping_top100(spark: SparkSession, data_dir: str, out_dir: str | None =
     encoded = save_table(_encoded(adj, ids), f"{out}/encoded_links")
     _encoded_graph_lines(ids, encoded).select(F.col("line").alias("value")).write.text(f"{out}/encoded_graph")
     matrix = save_table(matrix, f"{out}/matrix")
-
-    def write_vector(step: int, ranks: DataFrame, _stats: R.StepStats) -> None:
-        ranks.select(F.col("key").alias("id"), "rank").write.parquet(f"{out}/vectors/step={step}")
-
     edges = matrix.select(F.col("col").alias("src"), F.col("row").alias("dst"), "weight")
-    ranks = R.pagerank(vertices, edges, R.LOW_DAMPING, on_step=write_vector)
+    ranks = R.pagerank(vertices, edges, R.LOW_DAMPING, vectors_dir=f"{out}/vectors")
     best_ids = top_k(ranks.select(F.col("key").alias("id"), "rank"), TOP_K, "rank", "id")
     named = M.decode_ids(best_ids.drop("position"), ids).select("page", "rank")
     best = save_table(top_k(named, TOP_K, "rank", "page"), f"{out}/top")
