@@ -12,21 +12,21 @@ from html.parser import HTMLParser
 from xml.parsers import expat
 
 
-def content_hrefs(html: str | None, container_id: str | None = "bodyContent") -> tuple[bool, list[str] | None]:
-    """``(ok, hrefs)`` for one page.
-
-    ``ok`` is whether ``html`` is well-formed XML.  ``hrefs`` are the ``href`` values
-    (attribute name exactly ``href``, entities resolved) of ``a`` elements inside the
-    first ``div`` whose ``id`` equals ``container_id`` ignoring case, up to its matching
-    end tag, in document order; ``None`` when the page is not well-formed.  With
-    ``container_id=None`` the whole page is the container.
+def content_anchors(html: str | None, container_id: str | None = "bodyContent") -> tuple[bool, list[dict[str, str]] | None]:
+    """``(ok, anchors)`` for one page.
+
+    ``ok`` is whether ``html`` is well-formed XML.  ``anchors`` are the attributes (names as
+    written, entities in values resolved) of the ``a`` elements inside the first ``div`` whose
+    ``id`` equals ``container_id`` ignoring case, up to its matching end tag, in document
+    order; ``None`` when the page is not well-formed.  With ``container_id=None`` the whole
+    page is the container.
     """
     if html is None:
         return False, None
     parser = expat.ParserCreate()
     parser.SetParamEntityParsing(expat.XML_PARAM_ENTITY_PARSING_NEVER)
     wanted = container_id.lower() if container_id is not None else None
-    hrefs: list[str] = []
+    anchors: list[dict[str, str]] = []
     state = {"depth": 1 if wanted is None else 0, "closed": False}
 
     def start(name: str, attrs: dict[str, str]) -> None:
@@ -36,9 +36,7 @@ def content_hrefs(html: str | None, container_id: str | None = "bodyContent") ->
             return
         state["depth"] += 1
         if name.lower() == "a":
-            href = attrs.get("href")
-            if href is not None:
-                hrefs.append(href)
+            anchors.append(attrs)
 
     def end(name: str) -> None:
         if state["depth"] > 0 and wanted is not None:
@@ -52,7 +50,13 @@ def content_hrefs(html: str | None, container_id: str | None = "bodyContent") ->
         parser.Parse(html, True)
     except expat.ExpatError:
         return False, None
-    return True, hrefs
+    return True, anchors
+
+
+def content_hrefs(html: str | None, container_id: str | None = "bodyContent") -> tuple[bool, list[str] | None]:
+    """``(ok, hrefs)``: as ``content_anchors``, with only the values of ``href`` (exactly so named)."""
+    ok, anchors = content_anchors(html, container_id)
+    return ok, [a["href"] for a in anchors if "href" in a] if ok else None
 
 
 class _LenientCollector(HTMLParser):

@@ -73,17 +73,6 @@ def complete_vertices(merged: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def graph_stats(vertices: DataFrame) -> DataFrame:
-    """One row: pages, dangling_pages, ghosts, vertices and edges (total link occurrences)."""
-    return vertices.agg(
-        F.count_if(~F.col("is_ghost")).cast("long").alias("pages"),
-        F.count_if(~F.col("is_ghost") & (F.size("links") == 0)).cast("long").alias("dangling_pages"),
-        F.count_if(F.col("is_ghost")).cast("long").alias("ghosts"),
-        F.count(F.lit(1)).cast("long").alias("vertices"),
-        F.coalesce(F.sum(F.size("links")), F.lit(0)).cast("long").alias("edges"),
-    )
-
-
 def graph_tables(adj: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The graph in the form the ranking loop uses, built without gathering any list.
 

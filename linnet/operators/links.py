@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linnet.functions import html_links
-from linnet.functions.html_links import content_hrefs, lenient_content_hrefs
+from linnet.functions.html_links import content_anchors, content_hrefs, lenient_content_hrefs
 
 # Ship the page parser's code with each task instead of importing it on the executors,
 # so the Python stage works whether or not the package is installed on the workers.
@@ -88,6 +88,22 @@ def extract_hrefs(pages: DataFrame, container_id: str | None = "bodyContent", st
     return pages.mapInArrow(parse, schema)
 
 
+def link_attributes(dump: DataFrame, container_id: str | None = "bodyContent") -> DataFrame:
+    """One row per ``a`` element in the content div of a kept page: line_id, page, its position
+    ``pos`` among them and a map of all its ``attributes``, known or not."""
+    pages = split_dump_lines(dump).where(F.col("has_colon") & usable_name(F.col("page")))
+    anchors = pa.list_(pa.map_(pa.string(), pa.string()))
+
+    def parse(batches):
+        for batch in batches:
+            found = [content_anchors(html, container_id)[1] or [] for html in batch.column("html").to_pylist()]
+            found = pa.array([[list(a.items()) for a in own] for own in found], anchors)
+            yield pa.RecordBatch.from_arrays([batch.column("line_id"), batch.column("page"), found], ["line_id", "page", "anchors"])
+
+    parsed = pages.select("line_id", "page", "html").mapInArrow(parse, "line_id long, page string, anchors array<map<string,string>>")
+    return parsed.select("line_id", "page", F.posexplode("anchors").alias("pos", "attributes"))
+
+
 def decoded_href(href: Column) -> Column:
     """UTF-8 form decoding (``+`` is a space); the raw href when decoding fails."""
     return F.coalesce(F.try_url_decode(href), href)

@@ -64,6 +64,12 @@ def normalized_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.normalize_links(L.body_hrefs(_dump(spark, data_dir)))
 
 
+def link_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every link of the pages' content with all its attributes, stored so that later jobs need
+    not parse the dump again."""
+    return save_table(L.link_attributes(_dump(spark, data_dir)), f"{out_dir or run_dir(spark, 'link_attributes')}/links")
+
+
 def page_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, well-formed pages with their linked page names."""
     return _adjacency(spark, data_dir)

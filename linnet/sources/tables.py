@@ -80,11 +80,14 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of plain or compressed text files as ``(file, value)``.
 
-    ``file`` is the file's name or, for files in folders like ``file=1991.csv``, that value.
+    ``file`` is the file's name or, for files in folders like ``file=1991.csv``, that value, as
+    written (``01`` stays ``01``).
     """
     lines = spark.read.text(paths)
     folders = [c for c in lines.columns if c != "value"]
-    name = F.col(folders[0]).cast("string") if folders else F.col("_metadata.file_name")
+    if folders:  # a declared type keeps Spark from reading the values as numbers
+        lines = spark.read.schema(", ".join(f"`{c}` STRING" for c in ["value", *folders])).text(paths)
+    name = F.col(folders[0]) if folders else F.col("_metadata.file_name")
     return lines.select(name.alias("file"), "value")
 
 
@@ -137,3 +140,25 @@ def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_corpus_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Plain text files as raw ``corpus_lines`` rows (line without its newline, file name)."""
     return _numbered_lines(spark, paths).select("line_id", "file", F.col("value").alias("text"))
+
+
+def read_dump_pages(spark: SparkSession, paths: str | list[str], chunks: list[str] | None = None) -> DataFrame:
+    """Page dump files as a table that is read in place: ``chunk``, ``line_no``, ``page``, ``html``.
+
+    There is a row for each line with a colon.  ``line_no`` counts all lines of a file from 1.  With
+    ``chunks``, only their files are opened.  Files are read in blocks side by side; a first pass
+    counts the lines of each block, so no task has to hold a whole file.
+    """
+    lines = read_text_files(spark, paths)
+    if chunks is not None:
+        lines = lines.where(F.col("file").isin(chunks))
+    place = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start")]
+    lines = lines.select("file", "value", *place).withColumn("at", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("path", "start").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    blocks = blocks.select("path", "start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    colon = F.instr("value", ":")
+    return lines.where(colon > 0).join(blocks, ["path", "start"]).select(
+        F.col("file").alias("chunk"), (F.col("at") + F.col("shift")).alias("line_no"),
+        F.substring("value", F.lit(1), colon - 1).alias("page"), F.substring("value", colon + 1, F.length("value")).alias("html"),
+    )

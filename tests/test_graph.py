@@ -18,13 +18,11 @@ def test_merge_and_deduplicate(spark):
     assert first["A"] == (1, ["B", "B", "C"]) and last["A"] == (3, ["D"])
 
 
-def test_vertices_ghosts_and_stats(spark):
+def test_vertices_and_ghosts(spark):
     adj = _adj(spark)
     verts = G.complete_vertices(G.merge_duplicate_pages(adj), G.link_targets(adj))
     ghosts = {r.page for r in verts.where("is_ghost").collect()}
     assert ghosts == {"C", "G"}
-    stats = G.graph_stats(verts).first().asDict()
-    assert stats == {"pages": 4, "dangling_pages": 1, "ghosts": 2, "vertices": 6, "edges": 8}
 
 
 def test_graph_tables_weights_sum_to_one_per_source(spark):

@@ -3,7 +3,7 @@ import os
 
 from linnet.operators import climate as C
 from linnet.plans import climate, graph, text
-from linnet.sources.tables import read_corpus_text, read_dump_text, read_readings_text
+from linnet.sources.tables import read_corpus_text, read_dump_pages, read_dump_text, read_readings_text
 
 
 def test_yearly_csv_files_read_as_raw_readings(spark, scratch):
@@ -77,3 +77,33 @@ def test_text_files_give_the_results_of_the_tables(spark, odd_dir, scratch):
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
     assert [r.rank for r in rows] == sorted((r.rank for r in rows), reverse=True)
     assert spark.read.text(f"{scratch}/out/ranking").count() == len(rows)
+
+
+def test_dump_files_are_read_in_place(spark, scratch):
+    long = "".join(f"P{i}:<p>{i * 7919 % 1000}</p>\n" for i in range(30_000))
+    # made-up lines, with line breaks of all kinds and a name that looks like a number
+    files = {"01": "A:x\r\nno colon\rB: y:z \n:\n", "1": "C:\n", "big": long}
+    for name, content in files.items():
+        os.makedirs(f"{scratch}/dump/chunk={name}")
+        with bz2.open(f"{scratch}/dump/chunk={name}/part.bz2", "wt", newline="", encoding="utf-8") as fh:
+            fh.write(content)
+    pages = read_dump_pages(spark, f"{scratch}/dump")
+    got = {tuple(r) for r in pages.where("chunk != 'big'").collect()}
+    assert got == {("01", 1, "A", "x"), ("01", 3, "B", " y:z "), ("01", 4, "", ""), ("1", 1, "C", "")}
+    assert [r.page for r in pages.where("chunk = 'big'").orderBy("line_no").collect()] == [f"P{i}" for i in range(30_000)]
+    one = read_dump_pages(spark, f"{scratch}/dump", ["01"])
+    assert {tuple(r) for r in one.collect()} == {r for r in got if r[0] == "01"}
+    plan = one._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(chunk" in plan or "PartitionFilters: [(chunk" in plan
+
+
+def test_lines_are_numbered_across_blocks(spark, scratch):
+    with open(f"{scratch}/pages.txt", "w") as fh:
+        fh.writelines(f"P{i}:{'x' * (i % 50)}\n" for i in range(20_000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows = read_dump_pages(spark, f"{scratch}/pages.txt").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r.line_no: r.page for r in rows} == {i + 1: f"P{i}" for i in range(20_000)}
