@@ -37,7 +37,10 @@ SHARDS = 2
 PACKET_TOKENS = 1_500_000
 #: Marks in the table sent to all tasks, one byte each, by the first bits of a phrase's hash.
 SLOT_BITS = 24
-OLD, RECENT = 1, 2
+#: ``RECENT`` phrases make longer ones active for more than one scan from now, ``LAST`` ones for one.
+OLD, LAST, RECENT = 1, 2, 4
+#: Packets that most phrases are spelled out from.
+SPELLING_PACKETS = 32
 
 #: Ends of pieces become a byte that UTF-8 never uses.
 BREAK = b"\xff"
@@ -119,23 +122,27 @@ def known_phrases(row: dict, marks: np.ndarray):
         places, keys, found = places[found > 0], keys[found > 0], found[found > 0]
 
 
-def scan(packed: DataFrame, marks, with_words: bool) -> DataFrame:
-    """Occurrences of active phrases in each packet: ``key`` and ``n``."""
+def scan(packed: DataFrame, marks, step: int) -> DataFrame:
+    """Occurrences of active phrases in each packet: ``key``, ``n``, and whether this scan is the
+    ``last`` of the phrase's cycle."""
 
     def count(batches):
         known = received(marks)
         for batch in batches:
             for row in batch.to_pylist():
                 for size, places, keys, parts, _ in known_phrases(row, known):
-                    if size > 1:
-                        keys, n = np.unique(keys[(parts & RECENT) > 0], return_counts=True)
-                    elif with_words:
-                        keys, n = keys[1:], np.bincount(places, minlength=len(keys))[1:]
+                    if size == 1:
+                        n = np.bincount(places, minlength=len(keys))[1:]
+                        found = [(keys[1:], n, step == SHARDS - 1)] if step < SHARDS else []
                     else:
-                        continue
-                    yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n.astype(np.int64)})
+                        more = (parts & RECENT) > 0
+                        found = [(*np.unique(keys[more], return_counts=True), False)]
+                        found.append((*np.unique(keys[~more & ((parts & LAST) > 0)], return_counts=True), True))
+                    for keys, n, last in found:
+                        columns = {"key": keys.view(np.int64), "n": n.astype(np.int64), "last": np.full(len(keys), last)}
+                        yield pa.RecordBatch.from_pydict(columns)
 
-    return packed.select("lang", "words", "tokens").mapInArrow(count, "key long, n long")
+    return packed.select("lang", "words", "tokens").mapInArrow(count, "key long, n long, last boolean")
 
 
 def sent_marks(spark: SparkSession, marks: np.ndarray):
@@ -148,12 +155,13 @@ def received(sent) -> np.ndarray:
 
 
 def marks_of(reached: DataFrame, step: int, longest: int = LONGEST - 1) -> np.ndarray:
-    """Marks of phrases up to ``longest`` words for the scan after ``step``: ``RECENT`` for those
-    that reached the threshold within the last cycle, ``OLD`` for earlier ones.  At most one row
-    for each slot reaches the driver."""
+    """Marks of phrases up to ``longest`` words for the scan after ``step``: ``RECENT`` or ``LAST``
+    for those that reached the threshold within the last cycle, ``OLD`` for earlier ones.  At most
+    one row for each slot reaches the driver."""
     marks = np.zeros(1 << SLOT_BITS, np.uint8)
     reached = reached.where(F.col("key").bitwiseAND(F.lit(7)) <= longest)
-    mark = F.when(F.col("since") > step - SHARDS, RECENT).otherwise(OLD).cast("byte")
+    age = step - F.col("since")
+    mark = F.when(age < SHARDS - 1, RECENT).when(age == SHARDS - 1, LAST).otherwise(OLD).cast("byte")
     slots = reached.groupBy(F.shiftrightunsigned("key", 64 - SLOT_BITS).alias("slot")).agg(F.bit_or(mark).alias("mark")).toArrow()
     marks[slots.column("slot").to_numpy()] = slots.column("mark").to_numpy()
     return marks
@@ -163,13 +171,14 @@ def count_phrases(packed: DataFrame, min_count: int) -> DataFrame:
     """Every word and phrase that occurs ``min_count`` times or more: ``key``, total ``n``, and
     ``since``, the scan in which it reached that count."""
     counts, reached, step, marks = [], None, 0, np.zeros(1 << SLOT_BITS, np.uint8)
-    while step < SHARDS or (marks & RECENT).any():
+    while step < SHARDS or (marks & (LAST | RECENT)).any():
         sent = sent_marks(packed.sparkSession, marks)
         shard = packed.where(F.col("shard") == step % SHARDS)
-        counts.append(stored(scan(shard, sent, step < SHARDS), "phrase-counts"))
+        counts.append(stored(scan(shard, sent, step), "phrase-counts"))
         sent.destroy()
         step += 1
-        rows = reduce(DataFrame.union, counts[-SHARDS:]).select("key", F.col("n").alias("now"), F.lit(0).alias("n"), F.lit(step).alias("since"))
+        # A phrase whose cycle ended in an earlier scan was summed up then.
+        rows = reduce(DataFrame.union, [*(c.where("not last") for c in counts[-SHARDS:-1]), counts[-1]]).select("key", F.col("n").alias("now"), F.lit(0).alias("n"), F.lit(step).alias("since"))
         if reached is not None:
             rows = rows.union(reached.select("key", F.lit(0), "n", "since"))
         rows = rows.groupBy("key").agg(F.greatest(F.sum("now"), F.max("n")).alias("n"), F.min("since").alias("since"))
@@ -179,8 +188,8 @@ def count_phrases(packed: DataFrame, min_count: int) -> DataFrame:
 
 
 def spell_out(packed: DataFrame, marks) -> DataFrame:
-    """Text and cuts of marked phrases: one row for each phrase and number of words before
-    the cut, with the keys of both parts."""
+    """Text and cuts of phrases marked ``RECENT``: one row for each phrase and number of words
+    before the cut, with the keys of both parts."""
 
     def spell(batches):
         known = received(marks)
@@ -191,8 +200,9 @@ def spell_out(packed: DataFrame, marks) -> DataFrame:
                     if size == 1:
                         tokens, own = places, keys
                         continue
-                    keys, first = np.unique(keys[found > 0], return_index=True)
-                    first = places[found > 0][first]
+                    wanted = (found & RECENT) > 0
+                    keys, first = np.unique(keys[wanted], return_index=True)
+                    first = places[wanted][first]
                     inside = [tokens[first + i] for i in range(size)]
                     phrases = pa.array([b" ".join(words[t] for t in p) for p in zip(*inside)], pa.binary()).cast(pa.string())
 
@@ -216,6 +226,24 @@ def spell_out(packed: DataFrame, marks) -> DataFrame:
     )
 
 
+def spelled_phrases(packed: DataFrame, totals: DataFrame) -> DataFrame:
+    """Text and cuts of all phrases in ``totals``.
+
+    Common phrases are in any few packets, so these are looked at first; only what they lack is
+    looked for in all packets.  Rows so grow with the phrases, not with phrases times packets.
+    """
+    spark = packed.sparkSession
+    wanted = lambda rows: sent_marks(spark, marks_of(rows, 0, LONGEST))
+    some = F.pmod(F.xxhash64("tokens"), F.lit(packed.count() // SPELLING_PACKETS + 1)) == 0
+    first = spell_out(packed.where(some), wanted(totals.withColumn("since", F.lit(0))))
+    first = stored(first.dropDuplicates(["key", "cut"]), "common-phrases")
+    found = first.select("key", F.lit(-SHARDS).alias("found")).distinct()
+    rest = totals.join(found, "key", "left").withColumn("since", F.coalesce("found", F.lit(0)))
+    # Single words are parts of phrases, but are not spelled out themselves.
+    rest = spell_out(packed, wanted(rest)).dropDuplicates(["key", "cut"])
+    return first.union(rest.join(found, "key", "left_anti"))
+
+
 def mine_phrases(docs: DataFrame, min_count: int = 100, most: int = 2000) -> DataFrame:
     """The ``most`` phrases of each language whose words attract each other most.
 
@@ -238,8 +266,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 100, most: int = 2000) -> Dat
     packed = spark.read.schema(made.schema).parquet(path)
     totals = count_phrases(packed, min_count)
 
-    marks = sent_marks(spark, marks_of(totals, 0, LONGEST))
-    cuts = spell_out(packed, marks).dropDuplicates(["key", "cut"])
+    cuts = spelled_phrases(packed, totals)
     occurs = lambda name, key: totals.select(F.col("key").alias(key), F.col("n").alias(name))
     cuts = stored(cuts.join(occurs("a", "key"), "key").join(occurs("l", "left"), "left").join(occurs("r", "right"), "right"), "phrase-cuts")
 
