@@ -21,6 +21,8 @@ from linnet.llm.components import connected_components
 #: Rows that the centroids and codebooks are fitted on at most; every row is indexed.
 FIT_ROWS = 32_768
 SUBSPACES, CODES = 8, 256
+#: Columns of what comparing one pair of tiles finds.
+LINKS = "id long, links long, root long"
 #: Members and queries of a list that one group compares at most.
 TILE = 512
 #: How far past the boundary of a list, as part of the largest distance of a linked pair, a
@@ -119,29 +121,15 @@ def _reduced(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np
     return np.concatenate((left[rows], right[columns])), np.concatenate((a, b))
 
 
-def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
-    """Links between vectors (``vec_id``, ``embedding``) of cosine ``min_cosine`` or more.
+def compare_vectors(alike: DataFrame, count: int, min_cosine: float) -> DataFrame:
+    """Compare ``count`` different vectors of one length (``id``, ``vector``, ``copies``).
 
-    Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
-    smallest vec_id reachable by links) and ``kept`` (whether that is the vector itself).
-    A vector that is null, empty or zero, or has null or non-finite components, has no link.
-    Vectors of another length than most are linked only with equal ones.  Equal vectors are
-    compared once, and repeated rows are vectors of their own.  An empty table gives an
-    empty result.
+    Returns rows whose ``links`` add up to each vector's links, and whose ``root`` is
+    another vector of its component.
     """
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    values = F.col("embedding").cast("array<double>")
-    usable = F.forall(values, finite) & F.exists(values, lambda x: x != 0)
-    rows = vectors.select("vec_id", F.when(usable, values).alias("vector"))
-    groups = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    groups = stored(groups, "distinct-vectors")
-    lengths = groups.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    alike = groups.where(F.size("vector") == lengths["n"])
     sample = alike.orderBy(F.xxhash64("id")).limit(FIT_ROWS).select("vector").toPandas()["vector"]
     sample = unit(np.array(sample.tolist(), np.float64))
-    model = Quantizer.fitted(sample, min(int(np.ceil(np.sqrt(lengths["count"]))), max(1, len(sample) // 8)))
+    model = Quantizer.fitted(sample, min(int(np.ceil(np.sqrt(count))), max(1, len(sample) // 8)))
     # Its size is bounded by FIT_ROWS.
     parts = alike.sparkSession.sparkContext.broadcast((model.centers, model.cuts, model.books))
     reach = MARGIN * np.sqrt(2 - 2 * min_cosine)
@@ -206,8 +194,30 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> Data
             out = {c: found[c].to_numpy(np.int64) for c in out}
         return pa.table(out)
 
-    compared = both.groupBy("list", "row", "column").applyInArrow(compare, "id long, links long, root long")
-    compared = stored(compared, "vector-links")
+    compared = both.groupBy("list", "row", "column").applyInArrow(compare, LINKS)
+    return stored(compared, "vector-links")
+
+
+def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
+    """Links between vectors (``vec_id``, ``embedding``) of cosine ``min_cosine`` or more.
+
+    Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
+    smallest vec_id reachable by links) and ``kept`` (whether that is the vector itself).
+    A vector that is null, empty or zero, or has null or non-finite components, has no link.
+    Vectors of different lengths are not comparable: each length has an index of its own.
+    Equal vectors are compared once, and repeated rows are vectors of their own.  An empty
+    table gives an empty result.
+    """
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    values = F.col("embedding").cast("array<double>")
+    usable = F.forall(values, finite) & F.exists(values, lambda x: x != 0)
+    rows = vectors.select("vec_id", F.when(usable, values).alias("vector"))
+    groups = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    groups = stored(groups, "distinct-vectors")
+    lengths = groups.groupBy(F.size("vector").alias("n")).count().where("count > 1").orderBy("n").collect()
+    compared = vectors.sparkSession.createDataFrame([], LINKS)
+    for n, count in lengths:
+        compared = compared.union(compare_vectors(groups.where(F.size("vector") == n), count, min_cosine))
     counts = compared.groupBy("id").agg(F.sum("links").alias("links"))
     edges = compared.where("id != root").select(F.col("id").alias("a"), F.col("root").alias("b"))
     component = connected_components(edges, "vector-components")

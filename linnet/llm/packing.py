@@ -42,7 +42,8 @@ class WordIds:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        #: Texts that hold one of these are left to the tokenizer as a whole.
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         # How byte-level vocabularies write bytes: printable ones as themselves, the others
         # by the characters from U+0100 on.
@@ -72,7 +73,7 @@ class WordIds:
         known.update((w, known[w[:-1]] + known[w[-1]]) for w in stopped)
 
     def _words(self, text: str) -> list[str] | None:
-        if any(c in text for c in self.ODD):
+        if any(c in text for c in self.ODD) or any(s in text.lower() for s in self.special):
             return None
         try:
             text.encode("latin-1")

@@ -120,12 +120,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the smallest doc_id.
+    """``docs`` with one row of each group of near duplicates: the smallest doc_id.
 
-    Rows that share a doc_id are one document.  Rows without one cannot be told apart and stay.
+    Each row is judged by its own text.  Of rows that share an id, the one whose text has the
+    smallest hash counts as first; rows without an id come last.  Of equal rows one stays.
     """
-    named = docs.where("doc_id is not null")
-    found = near_duplicates(named, shingle_words, max_distance)
-    first = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_doc_id")).distinct()
-    kept = named.join(first, named.doc_id == first._doc_id, "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null"))
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("hash"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, max_distance)
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
+    # All columns travel in one, so that none can clash with those added here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    kept = rows.join(first, F.col("key").eqNullSafe(F.col("first")), "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")

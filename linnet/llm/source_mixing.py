@@ -143,14 +143,17 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """``docs`` with every row as often as ``mix`` (from ``mix_sources``) says.
 
-    Rows that share a doc_id are told apart by their order of size.
+    Rows that share a doc_id are told apart by source and size; rows that agree in these are
+    the same to the mix.
     """
-    place = lambda size: F.row_number().over(Window.partitionBy("doc_id").orderBy(size))
-    size = F.size(words(F.col("text")))
-    left = docs.withColumn("_place", place(size))
-    right = mix.withColumn("_place", place(F.col("size"))).where("copies > 0")
-    right = right.select(F.col("doc_id").alias("_doc_id"), F.col("_place").alias("_mix_place"), "copies")
-    right = right.withColumnRenamed("copies", "_copies")
-    joined = left.join(right, left.doc_id.eqNullSafe(right._doc_id) & (left._place == right._mix_place))
-    joined = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return joined.select(*(docs[c] for c in docs.columns))
+    keys = ["id", "source", "size"]
+    place = lambda order: F.row_number().over(Window.partitionBy(*keys).orderBy(order)).alias("place")
+    # All columns travel in one, so that none can clash with those added here.
+    size = F.size(words(F.col("text"))).cast("long").alias("size")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), "source", size)
+    left = rows.select("row", *keys, place(F.xxhash64("row.text"))).alias("left")
+    right = mix.select(F.col("doc_id").alias("id"), "source", "size", "copies")
+    right = right.select(*keys, "copies", place(F.col("copies"))).where("copies > 0").alias("right")
+    same = [F.col(f"left.{k}").eqNullSafe(F.col(f"right.{k}")) for k in (*keys, "place")]
+    joined = left.join(right, same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return joined.select("row.*")
