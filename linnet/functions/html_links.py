@@ -1,4 +1,4 @@
-"""Per-page href extraction, the only step that runs Python on the executors.
+"""Per-page extraction of links and text, the only step that runs Python on the executors.
 
 A page must be well-formed XML to yield links, and Spark's built-in XPath functions
 fail the whole task on the first malformed page, so each page is checked with the
@@ -12,21 +12,25 @@ from html.parser import HTMLParser
 from xml.parsers import expat
 
 
-def content_anchors(html: str | None, container_id: str | None = "bodyContent") -> tuple[bool, list[dict[str, str]] | None]:
-    """``(ok, anchors)`` for one page.
+def page_content(
+    html: str | None, container_id: str | None = "bodyContent", with_text: bool = False
+) -> tuple[bool, list[dict[str, str]] | None, str | None]:
+    """``(ok, anchors, text)`` for one page.
 
     ``ok`` is whether ``html`` is well-formed XML.  ``anchors`` are the attributes (names as
     written, entities in values resolved) of the ``a`` elements inside the first ``div`` whose
     ``id`` equals ``container_id`` ignoring case, up to its matching end tag, in document
     order; ``None`` when the page is not well-formed.  With ``container_id=None`` the whole
-    page is the container.
+    page is the container.  ``text`` is all character data in there, with a space for every tag
+    (``None`` unless ``with_text``).
     """
     if html is None:
-        return False, None
+        return False, None, None
     parser = expat.ParserCreate()
     parser.SetParamEntityParsing(expat.XML_PARAM_ENTITY_PARSING_NEVER)
     wanted = container_id.lower() if container_id is not None else None
     anchors: list[dict[str, str]] = []
+    text: list[str] = []
     state = {"depth": 1 if wanted is None else 0, "closed": False}
 
     def start(name: str, attrs: dict[str, str]) -> None:
@@ -35,10 +39,12 @@ def content_anchors(html: str | None, container_id: str | None = "bodyContent")
                 state["depth"] = 1
             return
         state["depth"] += 1
+        text.append(" ")
         if name.lower() == "a":
             anchors.append(attrs)
 
     def end(name: str) -> None:
+        text.append(" ")
         if state["depth"] > 0 and wanted is not None:
             state["depth"] -= 1
             if state["depth"] == 0:
@@ -46,17 +52,29 @@ def content_anchors(html: str | None, container_id: str | None = "bodyContent")
 
     parser.StartElementHandler = start
     parser.EndElementHandler = end
+    if with_text:
+        parser.CharacterDataHandler = lambda data: text.append(data) if state["depth"] > 0 else None
     try:
         parser.Parse(html, True)
     except expat.ExpatError:
-        return False, None
-    return True, anchors
+        return False, None, None
+    return True, anchors, "".join(text) if with_text else None
+
+
+def content_anchors(html: str | None, container_id: str | None = "bodyContent") -> tuple[bool, list[dict[str, str]] | None]:
+    """``(ok, anchors)`` of ``page_content``."""
+    return page_content(html, container_id)[:2]
+
+
+def anchor_hrefs(anchors: list[dict[str, str]] | None) -> list[str] | None:
+    """The values of ``href`` (exactly so named) in order; anchors without one are skipped."""
+    return None if anchors is None else [a["href"] for a in anchors if "href" in a]
 
 
 def content_hrefs(html: str | None, container_id: str | None = "bodyContent") -> tuple[bool, list[str] | None]:
     """``(ok, hrefs)``: as ``content_anchors``, with only the values of ``href`` (exactly so named)."""
     ok, anchors = content_anchors(html, container_id)
-    return ok, [a["href"] for a in anchors if "href" in a] if ok else None
+    return ok, anchor_hrefs(anchors)
 
 
 class _LenientCollector(HTMLParser):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linnet.functions import html_links
-from linnet.functions.html_links import content_anchors, content_hrefs, lenient_content_hrefs
+from linnet.functions.html_links import anchor_hrefs, content_anchors, lenient_content_hrefs, page_content
 
 # Ship the page parser's code with each task instead of importing it on the executors,
 # so the Python stage works whether or not the package is installed on the workers.
@@ -52,23 +52,26 @@ def valid_page_names(dump: DataFrame) -> DataFrame:
     return split_dump_lines(dump).where(F.col("has_colon") & usable_name(F.col("page"))).select("line_id", "page")
 
 
-def _hrefs_schema(pages: DataFrame, strict: bool) -> T.StructType:
+def _hrefs_schema(pages: DataFrame, strict: bool, with_text: bool) -> T.StructType:
     fields = [f for f in pages.schema.fields if f.name != "html"]
     if strict:
         fields.append(T.StructField("ok", T.BooleanType()))
     fields.append(T.StructField("hrefs", T.ArrayType(T.StringType())))
+    if with_text:
+        fields.append(T.StructField("text", T.StringType()))
     return T.StructType(fields)
 
 
-def extract_hrefs(pages: DataFrame, container_id: str | None = "bodyContent", strict: bool = True) -> DataFrame:
+def extract_hrefs(pages: DataFrame, container_id: str | None = "bodyContent", strict: bool = True, with_text: bool = False) -> DataFrame:
     """Replace ``html`` by the content-div ``hrefs`` of each page.
 
     Strict mode adds ``ok`` (well-formed XML) and leaves ``hrefs`` null for malformed
-    pages; lenient mode uses a forgiving HTML tokenizer and always yields hrefs.
+    pages; lenient mode uses a forgiving HTML tokenizer and always yields hrefs.  With
+    ``with_text`` (strict mode only), the same pass also gives the div's ``text``.
     Other columns pass through unchanged.
     """
-    schema = _hrefs_schema(pages, strict)
-    keep = [f.name for f in schema.fields if f.name not in ("ok", "hrefs")]
+    schema = _hrefs_schema(pages, strict, with_text)
+    keep = [name for name in pages.columns if name != "html"]
     href_type = pa.list_(pa.string())
 
     def parse(batches):
@@ -76,10 +79,13 @@ def extract_hrefs(pages: DataFrame, container_id: str | None = "bodyContent", st
             html = batch.column(batch.schema.get_field_index("html")).to_pylist()
             arrays = [batch.column(batch.schema.get_field_index(name)) for name in keep]
             if strict:
-                parsed = [content_hrefs(h, container_id) for h in html]
-                arrays.append(pa.array([ok for ok, _ in parsed], type=pa.bool_()))
-                arrays.append(pa.array([hs for _, hs in parsed], type=href_type))
+                parsed = [page_content(h, container_id, with_text) for h in html]
+                arrays.append(pa.array([ok for ok, _, _ in parsed], type=pa.bool_()))
+                arrays.append(pa.array([anchor_hrefs(anchors) for _, anchors, _ in parsed], type=href_type))
                 names = keep + ["ok", "hrefs"]
+                if with_text:
+                    arrays.append(pa.array([text for _, _, text in parsed], type=pa.string()))
+                    names.append("text")
             else:
                 arrays.append(pa.array([lenient_content_hrefs(h, container_id) for h in html], type=href_type))
                 names = keep + ["hrefs"]
@@ -132,12 +138,13 @@ def body_hrefs_lenient(dump: DataFrame, container_id: str | None = "bodyContent"
     return extract_hrefs(pages.select("line_id", "page", "html"), container_id, strict=False)
 
 
-def parse_dump(dump: DataFrame, container_id: str | None = "bodyContent") -> DataFrame:
+def parse_dump(dump: DataFrame, container_id: str | None = "bodyContent", with_text: bool = False) -> DataFrame:
     """Every dump line with its verdict: line_id, chunk, page, ok, hrefs and ``reason``
-    (null for a kept page, else ``no_colon``, ``bad_name`` or ``not_well_formed``)."""
+    (null for a kept page, else ``no_colon``, ``bad_name`` or ``not_well_formed``); with
+    ``with_text`` also the ``text`` of the content div."""
     split = split_dump_lines(dump)
     good_name = F.col("has_colon") & usable_name(F.col("page"))
-    parsed = extract_hrefs(split.where(good_name).select("line_id", "chunk", "page", "html"), container_id)
+    parsed = extract_hrefs(split.where(good_name).select("line_id", "chunk", "page", "html"), container_id, with_text=with_text)
     parsed = parsed.withColumn("reason", F.when(~F.col("ok"), F.lit("not_well_formed")))
     rejected = split.where(~good_name).select(
         "line_id",
@@ -147,7 +154,7 @@ def parse_dump(dump: DataFrame, container_id: str | None = "bodyContent") -> Dat
         F.lit(None).cast("array<string>").alias("hrefs"),
         F.when(~F.col("has_colon"), F.lit("no_colon")).otherwise(F.lit("bad_name")).alias("reason"),
     )
-    return parsed.unionByName(rejected)
+    return parsed.unionByName(rejected, allowMissingColumns=True)
 
 
 def normalize_links(hrefs: DataFrame) -> DataFrame:

@@ -240,6 +240,7 @@ def pagerank(
     max_steps: int = 1000,
     first_step: int = 1,
     vectors_dir: str | None = None,
+    stored: StoredGraph | None = None,
 ) -> DataFrame:
     """Run the profile's recurrence and return the final ``(key, is_page, is_dangling, rank)``.
 
@@ -251,14 +252,15 @@ def pagerank(
     fraction of itself (at most ``max_steps``; exceeding it raises).  ``first_step``
     numbers the first step run, so a job resumed after step k passes k + 1 and runs
     the remaining steps with the right per-step settings.  With ``vectors_dir``, each
-    step's ranks stay there as ``step=1``, ``step=2`` and so on.
+    step's ranks stay there as ``step=1``, ``step=2`` and so on.  Several profiles can share
+    one ``stored`` graph (see ``store_graph``), which then takes the place of the given tables.
 
     Each step is one Spark job: the step's ranks are written as a bucketed table and
     the total and dangling rank (and the largest change) are observed in that same job.
     """
     checkpoint_dir(vertices.sparkSession)
     tables = RunTables(vertices.sparkSession, "pagerank")
-    graph = store_graph(vertices, edges, tables)
+    graph = stored or store_graph(vertices, edges, tables)
     verts, counts = graph.vertices, graph.counts
     v, p = counts.vertices, counts.pages
     if v == 0:
@@ -313,7 +315,7 @@ def pagerank(
     else:
         if tolerance is not None:
             raise RuntimeError(f"PageRank did not converge to {tolerance} within {max_steps} steps")
-    if step >= first_step:  # otherwise the start vector is returned, which reads the vertices
+    if stored is None and step >= first_step:  # otherwise the start vector is returned, which reads the vertices
         tables.drop("vertices", "edges", "hub_edges")
     return ranks if tolerance is None else ranks.withColumn("steps", F.lit(step))
 

@@ -11,6 +11,7 @@ from linnet.operators import links as L
 from linnet.operators import matrix as M
 from linnet.operators import ranking as R
 from linnet.operators.selection import top_k
+from linnet.operators.text import word_count
 from linnet.session import run_dir
 from linnet.sources import adjacency as A
 from linnet.sources.tables import read_dump_text, read_table
@@ -245,6 +246,50 @@ def rank_dump_files(spark: SparkSession, dump_dir: str, out_dir: str | None = No
     return complete
 
 
+#: The recurrences of the ranking programs, and the layout of each program's report.
+PROGRAMS = {
+    "standard": (R.STANDARD, None),
+    "leaky": (R.LEAKY, "rank_page"),
+    "linked_only": (R.LINKED_ONLY, "tuple"),
+    "low_damping": (R.LOW_DAMPING, "page_rank"),
+}
+
+
+def compare_ranking_programs(spark: SparkSession, dump_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From dump files (plain or bzip2) to every vertex's rank under each recurrence.
+
+    The dump is parsed once and the graph is stored once for all of them.  A vertex that the
+    linked-only recurrence drops has no rank there.  Lines that yield no page are set aside,
+    and each program's top 100 is written as text in the program's own layout.
+    """
+    out = out_dir or run_dir(spark, "compare_ranking_programs")
+    parsed = save_table(L.parse_dump(read_dump_text(spark, dump_dir)), f"{out}/parsed")
+    L.malformed_pages(parsed).write.parquet(f"{out}/set_aside")
+    graph = R.store_graph(*G.graph_tables(L.page_adjacency(parsed)), R.RunTables(spark, "compared-graph"))
+    compared = graph.vertices.select(F.col("key").alias("page"), (~F.col("is_page")).alias("is_ghost"))
+    for name, (profile, layout) in PROGRAMS.items():
+        ranks = R.pagerank(graph.vertices, graph.edges, profile, stored=graph)
+        if layout is not None:
+            _write_ranking(_top(ranks), f"{out}/{name}_ranking", layout)
+        compared = compared.join(_named(ranks).withColumnRenamed("rank", name), "page", "left")
+    return compared
+
+
+def page_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which pages contain a word, how often, and each page's standard rank.
+
+    The stored index is ordered by word and, within a word, from the highest rank down, so a
+    search reads one stretch of it and meets the best pages first.  Pages of a frequent word may
+    span several files.  Text and links come from one pass over the dump.
+    """
+    out = out_dir or run_dir(spark, "page_search_index")
+    parsed = save_table(L.parse_dump(_dump(spark, data_dir), with_text=True), f"{out}/parsed")
+    L.malformed_pages(parsed).write.parquet(f"{out}/set_aside")
+    ranks = _named(R.pagerank(*G.graph_tables(L.page_adjacency(parsed)), R.STANDARD))
+    found = word_count(parsed.where("reason is null"), by=("page",)).join(ranks, "page")
+    return save_table(found.select("word", "page", "count", "rank").orderBy("word", F.desc("rank"), "page"), f"{out}/index")
+
+
 # --- matrix form ---------------------------------------------------------------------
 
 

@@ -1,5 +1,7 @@
 """The ranking jobs that write reports, compared with the recurrence in plain Python."""
 
+import bz2
+import os
 from collections import Counter
 
 import pytest
@@ -79,3 +81,61 @@ def test_attributes_of_links(spark, small_dir, scratch):
     assert rows == [(7, "A", 0, {"href": "x&y", "HREF": "", "data-new": "1\n2 3"}), (7, "A", 1, {}), (7, "A", 2, {"name": "n"})]
     stored = Counter(r.line_id for r in graph.link_attributes(spark, small_dir, out_dir=scratch).where("attributes['href'] is not null").collect())
     assert stored == {r.line_id: len(r.hrefs) for r in graph.body_hrefs(spark, small_dir).where("ok and size(hrefs) > 0").collect()}
+
+
+def page_line(page, links, text=""):
+    """A made-up dump line."""
+    return f'{page}:<html><div id="bodyContent">{text}{"".join(f"""<a href="../x/{t}.html"/>""" for t in links)}</div></html>'
+
+
+def test_programs_compared_on_dump_files(spark, scratch):
+    graph_lines = {"A": "BBC", "B": "CG", "C": "ACD", "D": "", "E": "A"}
+    for name, pages in (("01", "ABC"), ("2", "DE")):
+        os.makedirs(f"{scratch}/dump/chunk={name}")
+        with bz2.open(f"{scratch}/dump/chunk={name}/part.bz2", "wt", encoding="utf-8") as fh:
+            fh.writelines(page_line(p, graph_lines[p]) + "\n" for p in pages)
+            fh.write("no page\n")
+    rows = {r.page: r for r in graph.compare_ranking_programs(spark, f"{scratch}/dump", f"{scratch}/out").collect()}
+    assert {p for p, r in rows.items() if r.is_ghost} == {"G"} and len(rows) == 6
+    recurrences = {name.removesuffix("_top100"): recurrence for name, (recurrence, _) in PROGRAMS.items()}
+    for name, recurrence in {"standard": {}, **recurrences}.items():
+        want = brute.pagerank({p: list(links) for p, links in graph_lines.items()}, **recurrence)
+        assert {p: r[name] for p, r in rows.items() if r[name] is not None} == pytest.approx(want, rel=1e-9)
+    a = rows["A"]
+    assert [a.standard, a.leaky, a.linked_only, a.low_damping] == pytest.approx([0.198490497470, 0.077162555636, 0.116709614020, 0.212500098972])
+    assert rows["E"].linked_only is None
+    for name, (_, layout) in PROGRAMS.items():
+        name = name.removesuffix("_top100")
+        lines = [read_line(r.value, layout) for r in spark.read.text(f"{scratch}/out/{name}_ranking").collect()]
+        ranked = {p: r[name] for p, r in rows.items() if r[name] is not None}
+        assert dict(lines) == pytest.approx(ranked) and [r for _, r in lines] == sorted(ranked.values(), reverse=True)
+    assert spark.read.parquet(f"{scratch}/out/set_aside").count() == 2
+
+
+def test_search_index_of_made_up_pages(spark, scratch):
+    os.makedirs(f"{scratch}/data")
+    lines = [
+        page_line("A", "B", "<p>one<b>two</b></p><p>one, R&amp;D</p>"),
+        page_line("A", "", "on<!-- no break -->e <![CDATA[<x>]]>\tone"),
+        page_line("B", "", '<i title="unseen">one</i>'),
+        "C:<html>one</html>",
+        page_line("D", "", "one <p>"),
+    ]
+    dump = spark.createDataFrame([(i, "c", line) for i, line in enumerate(lines)], "line_id long, chunk string, line string")
+    dump.write.parquet(f"{scratch}/data/dump_lines.parquet")
+    index = graph.page_search_index(spark, f"{scratch}/data", f"{scratch}/out")
+    assert {(r.word, r.page): r["count"] for r in index.collect()} == {
+        ("one", "A"): 3, ("two", "A"): 1, ("one,", "A"): 1, ("R&D", "A"): 1, ("<x>", "A"): 1, ("one", "B"): 1
+    }
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/out/set_aside").collect()] == ["not_well_formed"]
+
+
+def test_search_index_lists_best_pages_first(spark, small_dir, scratch):
+    index = graph.page_search_index(spark, small_dir, scratch)
+    ranks = {r.page: r["rank"] for r in graph.pagerank_standard(spark, small_dir).collect()}
+    rows = index.select("*", "_metadata.file_name").collect()
+    assert rows and len({(r.word, r.page) for r in rows}) == len(rows)
+    assert all(r["rank"] == pytest.approx(ranks[r.page], rel=1e-9) for r in rows)
+    rows.sort(key=lambda r: r.file_name)  # keeps the order within each file
+    order = [(r.word.encode(), -r["rank"], r.page.encode()) for r in rows]
+    assert order == sorted(order)

@@ -69,6 +69,12 @@ def test_text_files_give_the_results_of_the_tables(spark, odd_dir, scratch):
     by_file = text.file_word_counts(spark, f"{scratch}/corpus")
     total = {r.word: r[1] for r in by_file.groupBy("word").sum("count").collect()}
     assert total == {r.word: r["count"] for r in text.word_counts(spark, odd_dir).collect()}
+    files = {r.word: r["count"] for r in by_file.groupBy("word").count().collect()}
+    rows = text.word_counts_from_text_files(spark, f"{scratch}/corpus", f"{scratch}/report").collect()
+    assert {r.word: (r["count"], r.files) for r in rows} == {w: (n, files[w]) for w, n in total.items()}
+    report = spark.read.text(f"{scratch}/report/lines").select("value", "_metadata.file_name").collect()
+    assert sorted(r.value for r in report) == sorted(f"{w}\t{n}" for w, n in total.items())
+    assert len({r.file_name for r in report}) == 3
     dump = spark.read.parquet(f"{odd_dir}/dump_lines.parquet").select("chunk", "line")
     dump.write.partitionBy("chunk").option("compression", "bzip2").text(f"{scratch}/dump")
     rows = graph.rank_dump_files(spark, f"{scratch}/dump", f"{scratch}/out").collect()
