@@ -14,12 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linnet.functions import batches as arrow_batches
 from linnet.functions import html_links
+from linnet.functions.batches import steps
 from linnet.functions.html_links import anchor_hrefs, content_anchors, lenient_content_hrefs, page_content
 
 # Ship the page parser's code with each task instead of importing it on the executors,
 # so the Python stage works whether or not the package is installed on the workers.
 cloudpickle.register_pickle_by_value(html_links)
+cloudpickle.register_pickle_by_value(arrow_batches)
+
+#: Bytes of HTML that are parsed at once: parsed links take many times the room of their text.
+PAGE_BYTES = 500_000
 
 #: A linked page is group 1 of this pattern, matched against the whole decoded href.
 LINK_PATTERN = r"^\..*/([^~]+)\.html\z"
@@ -75,7 +81,7 @@ def extract_hrefs(pages: DataFrame, container_id: str | None = "bodyContent", st
     href_type = pa.list_(pa.string())
 
     def parse(batches):
-        for batch in batches:
+        for batch in steps(batches, "html", PAGE_BYTES):
             html = batch.column(batch.schema.get_field_index("html")).to_pylist()
             arrays = [batch.column(batch.schema.get_field_index(name)) for name in keep]
             if strict:
@@ -101,7 +107,7 @@ def link_attributes(dump: DataFrame, container_id: str | None = "bodyContent") -
     anchors = pa.list_(pa.map_(pa.string(), pa.string()))
 
     def parse(batches):
-        for batch in batches:
+        for batch in steps(batches, "html", PAGE_BYTES):
             found = [content_anchors(html, container_id)[1] or [] for html in batch.column("html").to_pylist()]
             found = pa.array([[list(a.items()) for a in own] for own in found], anchors)
             yield pa.RecordBatch.from_arrays([batch.column("line_id"), batch.column("page"), found], ["line_id", "page", "anchors"])

@@ -1,3 +1,7 @@
+import tracemalloc
+
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from linnet.functions.html_links import content_hrefs, lenient_content_hrefs
@@ -80,3 +84,18 @@ def test_lenient_parser_agrees_with_the_strict_one_on_well_formed_pages(spark, s
     parsed = [(content_hrefs(page), lenient_content_hrefs(page)) for page in pages]
     assert sum(ok for (ok, _), _ in parsed) > 50
     assert all(strict == lenient for (ok, strict), lenient in parsed if ok)
+
+
+@pytest.mark.parametrize("kind", [{}, {"with_text": True}, {"strict": False}])
+def test_pages_of_a_large_batch_are_parsed_in_parts(spark, monkeypatch, kind):
+    caught = []
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda self, parse, schema: caught.append(parse) or self)
+    L.extract_hrefs(spark.createDataFrame([], "line_id long, html string"), **kind)
+    page = '<html><div id="bodyContent">' + "".join(f'<a href="../a/P{i}.html" title="t{i}">x</a>' for i in range(100)) + "</div></html>"
+    batch = pa.RecordBatch.from_pydict({"line_id": range(1000), "html": [page] * 999 + [None]})
+    tracemalloc.start()
+    rows = [(i, len(h or [])) for part in caught[0]([batch]) for i, h in zip(part.column("line_id").to_pylist(), part.column("hrefs").to_pylist())]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == [(i, 100) for i in range(999)] + [(999, 0)]
+    assert most < 10_000_000  # the texts alone take 5 MB, and all their links several times as much
