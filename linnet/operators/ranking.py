@@ -10,7 +10,8 @@ Each step computes, with ``N`` and the dangling mass ``D`` set by the profile,
     r'(v) = (1 - d) / N + d * (D / N + sum over edges u->v of weight(u, v) * r(u))
 
 Plan shape: vertices and edges are written once as tables bucketed on ``key`` and
-``src`` (as many buckets as shuffle partitions), and every step's ranks are written
+``src`` (as many buckets as shuffle partitions, or fewer for a small graph, whose steps would
+otherwise spend their time on starting tasks and writing files), and every step's ranks are written
 bucketed on ``key``.  The join of edges with ranks therefore needs no exchange, the
 contributions are partially summed before their one shuffle to the targets, and that
 shuffle already matches the vertices' buckets for the final join.  The edges are
@@ -65,7 +66,8 @@ LINKED_ONLY = Profile(drop_unreached=True)
 #: The sparse-matrix rounds: links followed with probability 0.15, zero start, nine steps.
 LOW_DAMPING = Profile(damping=0.15, steps=9, start="zero", norm="pages", dangling="pages", first_dangling="count_over_pages")
 
-#: Links that one task joins without trouble; a source with fewer is never treated as a hub.
+#: Links that one task joins without trouble; a source with fewer is never treated as a hub, and
+#: a graph gets no more buckets than it has this many links or vertices.
 HUB_LINKS = 100_000
 
 
@@ -95,13 +97,13 @@ class RunTables:
         self.spark, self.database = spark, "linnet_" + path.rsplit("/", 1)[-1].replace("-", "_")
         spark.sql(f"CREATE DATABASE {self.database} LOCATION '{path}'")
 
-    def save(self, df: DataFrame, column: str, name: str, keep_at: str | None = None) -> DataFrame:
-        """Write ``df`` bucketed on ``column``, one bucket per shuffle partition, and read it back.
+    def save(self, df: DataFrame, column: str, name: str, keep_at: str | None = None, buckets: int | None = None) -> DataFrame:
+        """Write ``df`` bucketed on ``column``, by default one bucket per shuffle partition, and read it back.
 
         Files at ``keep_at`` stay when the table is dropped.
         """
         table = f"{self.database}.{name}"
-        writer = df.write.format("parquet").bucketBy(_partitions(df), column)
+        writer = df.write.format("parquet").bucketBy(buckets or _partitions(df), column)
         if keep_at is not None:
             writer = writer.option("path", keep_at)
         writer.saveAsTable(table)
@@ -129,6 +131,7 @@ class StoredGraph:
     counts: GraphCounts
     hubs: list
     hub_edges: DataFrame | None
+    buckets: int
 
 
 def store_graph(vertices: DataFrame, edges: DataFrame, tables: RunTables) -> StoredGraph:
@@ -143,16 +146,21 @@ def store_graph(vertices: DataFrame, edges: DataFrame, tables: RunTables) -> Sto
         F.count_if(F.col("is_dangling") & F.col("is_page")).alias("dp"),
         F.coalesce(F.sum("out_degree"), F.lit(0)).alias("links"),
     ).first()
+    few = max(1, -(-max(c["links"], c["v"]) // HUB_LINKS))
+    if few < n:
+        n = few
+        verts = tables.save(verts.repartition(n, "key"), "key", "few_vertices", buckets=n)
+        tables.drop("vertices")
     # at most n sources can have more than an n-th of all links
     hubs = [r["key"] for r in verts.where(F.col("out_degree") > max(HUB_LINKS, c["links"] / n)).select("key").collect()]
     edges = edges.select("src", "dst", "weight")
     hub_edges = None
     if hubs:
         of_hub = F.col("src").isin(hubs)
-        hub_edges = tables.save(edges.where(of_hub).repartition(n, "dst"), "dst", "hub_edges")
+        hub_edges = tables.save(edges.where(of_hub).repartition(n, "dst"), "dst", "hub_edges", buckets=n)
         edges = edges.where(~of_hub)
-    links = tables.save(edges.repartition(n, "src"), "src", "edges")
-    return StoredGraph(verts, links, GraphCounts(int(c["v"]), int(c["p"]), int(c["d"]), int(c["dp"])), hubs, hub_edges)
+    links = tables.save(edges.repartition(n, "src"), "src", "edges", buckets=n)
+    return StoredGraph(verts, links, GraphCounts(int(c["v"]), int(c["p"]), int(c["d"]), int(c["dp"])), hubs, hub_edges, n)
 
 
 def initial_ranks(vertices: DataFrame, profile: Profile = STANDARD, counts: tuple[int, int] | None = None) -> DataFrame:
@@ -217,6 +225,8 @@ def pagerank_step(
     if graph.hub_edges is not None:
         hub_ranks = F.broadcast(sources.where(F.col("src").isin(graph.hubs)))
         shares = shares.union(graph.hub_edges.join(hub_ranks, "src").select("dst", share))
+    if graph.buckets < _partitions(shares):
+        shares = shares.repartition(graph.buckets, "dst")
     contributions = shares.groupBy("dst").agg(F.sum("share").alias("incoming"))
     verts = graph.vertices
     how = "inner" if drop_unreached else "left"
@@ -269,7 +279,7 @@ def pagerank(
     if start is not None:
         joined = verts.join(start.select("key", "rank"), "key", "left")
         begun = joined.select("key", "is_page", "is_dangling", F.coalesce("rank", F.lit(0.0)).alias("rank"))
-        ranks = tables.save(begun, "key", f"step_{first_step - 1}")
+        ranks = tables.save(begun.repartition(graph.buckets, "key"), "key", f"step_{first_step - 1}", buckets=graph.buckets)
         _, dangling_mass = _mass(ranks, profile)
     else:
         ranks = initial_ranks(verts, profile, (v, p))
@@ -300,7 +310,7 @@ def pagerank(
             change = F.abs(F.col("rank") - F.coalesce("previous", F.lit(0.0))) / F.greatest(F.abs("rank"), F.lit(1e-300))
             metrics.append(F.coalesce(F.max(change), F.lit(0.0)).alias("change"))
         new_ranks = pagerank_step(graph, ranks, profile.damping, n, d_mass, profile.drop_unreached, tolerance is not None)
-        new_ranks = tables.save(new_ranks.observe(measured, *metrics), "key", f"step_{step}", vectors_dir and f"{vectors_dir}/step={step}")
+        new_ranks = tables.save(new_ranks.observe(measured, *metrics), "key", f"step_{step}", vectors_dir and f"{vectors_dir}/step={step}", graph.buckets)
         if tolerance is not None:
             new_ranks = new_ranks.drop("previous")
         m = measured.get
@@ -316,7 +326,7 @@ def pagerank(
         if tolerance is not None:
             raise RuntimeError(f"PageRank did not converge to {tolerance} within {max_steps} steps")
     if stored is None and step >= first_step:  # otherwise the start vector is returned, which reads the vertices
-        tables.drop("vertices", "edges", "hub_edges")
+        tables.drop("vertices", "few_vertices", "edges", "hub_edges")
     return ranks if tolerance is None else ranks.withColumn("steps", F.lit(step))
 
 

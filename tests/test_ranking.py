@@ -140,6 +140,17 @@ def test_a_hub_holding_a_third_of_all_links_is_spread_and_changes_no_rank(spark,
     assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
 
 
+def test_a_small_graph_is_ranked_in_few_tasks(spark):
+    graph = {f"p{i}": [f"p{(i * 7 + k) % 60}" for k in range(1 + i % 3)] for i in range(50)}
+    want, files = brute.pagerank(graph), []
+    start = spark.createDataFrame([(f"p{i}", 1 / 60) for i in range(60)], "key string, rank double")
+    for given in (None, start):
+        ranks = R.pagerank(*_tables(spark, graph), R.STANDARD, start=given, on_step=lambda _n, step, _s: files.append(len(step.inputFiles())))
+        got = _ranks(ranks)
+        assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
+    assert files == [1] * 20
+
+
 def test_only_the_last_step_stays_stored(spark):
     before = {d.name for d in spark.catalog.listDatabases()}
     ranks = R.pagerank(*_tables(spark), R.STANDARD)
