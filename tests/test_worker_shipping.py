@@ -5,6 +5,8 @@ import subprocess
 import sys
 import tempfile
 
+import pyarrow as pa
+
 import linnet
 
 SCRIPT = """
@@ -28,3 +30,21 @@ def test_parse_stage_runs_from_a_foreign_working_directory(data_root):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert "rows " in done.stdout
+
+
+def test_batches_are_cut_in_a_worker_that_has_only_received_them():
+    part = pa.RecordBatch.from_pydict({"text": ["a", None, "b"]})
+    sent = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sent, part.schema) as stream:
+        stream.write_batch(part)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(linnet.__file__)))
+    code = f"""
+import sys
+sys.path.insert(0, {root!r})
+import pyarrow as pa
+from linnet.functions.batches import steps
+print([part.num_rows for part in steps(pa.ipc.open_stream(sys.stdin.buffer.read()), "text", 1)])
+"""
+    done = subprocess.run([sys.executable, "-c", code], input=sent.getvalue().to_pybytes(), capture_output=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:].decode()
+    assert done.stdout == b"[2, 1]\n"
