@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from linnet.operators import links as L
+from linnet.operators import ranking as R
 from linnet.plans import graph, saved_state
 from tests import brute
 
@@ -139,3 +140,16 @@ def test_search_index_lists_best_pages_first(spark, small_dir, scratch):
     rows.sort(key=lambda r: r.file_name)  # keeps the order within each file
     order = [(r.word.encode(), -r["rank"], r.page.encode()) for r in rows]
     assert order == sorted(order)
+
+
+def test_refreshed_ranks_of_separate_groups_settle_in_few_steps(spark, scratch, monkeypatch):
+    links = {"A": "B", "B": "A", "C": "D", "D": "E", "E": "C", "F": "A", "G": "A", "H": "I"}
+    lines = [(i, "c", f'{a}:<html><div id="bodyContent"><a href="../x/{b}.html">x</a></div></html>') for i, (a, b) in enumerate(links.items())]
+    steps, save = [], R.RunTables.save
+    monkeypatch.setattr(R.RunTables, "save", lambda self, df, column, name, *a, **b: steps.append(name) or save(self, df, column, name, *a, **b))
+    found = {r.page: r["rank"] for r in graph.refresh_ranking(spark.createDataFrame(lines, "line_id long, chunk string, line string"), scratch).collect()}
+    ranks = dict.fromkeys("ABCDEFGHI", 1 / 9)
+    for _ in range(300):
+        ranks = {v: (0.15 + 0.85 * ranks["I"]) / 9 + 0.85 * sum(ranks[a] for a, b in links.items() if b == v) for v in ranks}
+    assert found == pytest.approx(ranks, rel=1e-7)
+    assert sum(name.startswith("step_") for name in steps) < 50  # plain steps need about 100
