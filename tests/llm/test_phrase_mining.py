@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from linnet.llm import phrase_mining
@@ -64,6 +65,15 @@ def test_shared_marks_change_nothing(spark, rows, monkeypatch):
     assert got == brute_force(rows, 12, 60)
 
 
+def test_a_task_passes_on_each_phrase_once(spark):
+    docs = spark.createDataFrame([("en", "one two three four")] * 200, "lang string, text string").repartition(12)
+    packed = phrase_mining.packets(docs).localCheckpoint().coalesce(1)
+    marks = phrase_mining.sent_marks(spark, np.full(1 << phrase_mining.SLOT_BITS, phrase_mining.RECENT, np.uint8))
+    assert packed.count() == 12
+    # four words, and six phrases of two to four
+    assert [r.n for r in phrase_mining.scan(packed, marks, 0).collect()] == [200] * 10
+
+
 def test_no_rows(spark):
     assert mine_phrases(spark.createDataFrame([], SCHEMA)).collect() == []
     assert mine_phrases(spark.createDataFrame([(None, None, "", "")], SCHEMA)).collect() == []
